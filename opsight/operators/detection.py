@@ -43,22 +43,22 @@ def with_baseline(
         F.lag("value", 1).over(w).alias("prev_value"),
     )
     # EWMA over the history array, oldest first: the j-th previous point
-    # (j = 1 nearest) weighs alpha * (1 - alpha)^(j - 1).
-    a = float(alpha)
-    weights = F.expr(
-        f"transform(_hist, (x, i) -> {a} * power({1.0 - a}, size(_hist) - 1 - i))"
+    # (j = 1 nearest) weighs alpha * (1 - alpha)^(j - 1). Folding from the oldest
+    # point, acc * (1 - alpha) + alpha * x builds exactly those weights. The mean
+    # is bound once as a lambda variable so the spread pass reuses it.
+    a, r = float(alpha), 1.0 - float(alpha)
+    ew = F.expr(
+        f"""transform(
+          array(aggregate(_hist, named_struct('sw', 0D, 'swx', 0D),
+            (acc, x) -> named_struct('sw', acc.sw * {r} + {a}, 'swx', acc.swx * {r} + {a} * x))),
+          s -> named_struct(
+            'm', s.swx / s.sw,
+            'sd', sqrt(aggregate(_hist, 0D,
+              (acc, x) -> acc * {r} + {a} * (x - s.swx / s.sw) * (x - s.swx / s.sw)) / s.sw)))[0]"""
     )
-    out = out.withColumn("_w", weights)
-    sw = F.aggregate("_w", F.lit(0.0), lambda acc, x: acc + x)
-    swx = F.aggregate(F.zip_with("_w", "_hist", lambda wt, x: wt * x), F.lit(0.0), lambda acc, x: acc + x)
-    out = out.withColumn("ewma", swx / sw)
-    swd = F.aggregate(
-        F.zip_with("_w", "_hist", lambda wt, x: wt * (x - F.col("ewma")) * (x - F.col("ewma"))),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
-    )
-    out = out.withColumn("ew_std", F.sqrt(swd / sw))
-    return out.drop("_hist", "_w")
+    out = out.withColumn("_ew", ew)
+    out = out.withColumn("ewma", F.col("_ew.m")).withColumn("ew_std", F.col("_ew.sd")).drop("_ew")
+    return out.drop("_hist")
 
 
 def zscore_flags(b: DataFrame, k: float = 3.0) -> Column:
