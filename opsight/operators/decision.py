@@ -88,22 +88,37 @@ def assign_severity(anomalies: DataFrame, bands=(2.0, 4.0, 6.0)) -> DataFrame:
     return anomalies.withColumn("ratio", ratio).withColumn("severity", sev)
 
 
-def group_incidents(anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service") -> DataFrame:
-    """Merge each service's anomalies into incidents split by quiet gaps longer
-    than ``gap_minutes`` (a gap of exactly that length stays in one incident).
+def incident_members(anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service") -> DataFrame:
+    """Each anomaly with the ``incident_id`` of its incident.
 
-    Input needs ``point_id, ts, service, instance, metric_name, severity,
-    confidence``. Output has one row per incident with its id
-    ``service@<epoch micros of started_at>``.
+    Per ``key`` in ts order (point_id breaks ties), a gap longer than
+    ``gap_minutes`` to the previous anomaly opens a new incident; a gap of
+    exactly that length stays in it. The id is ``<key>@<epoch micros of the
+    first ts>``.
     """
     w = Window.partitionBy(key).orderBy("ts", "point_id")
     gap_us = int(gap_minutes * 60_000_000)
     prev = F.lag(F.unix_micros("ts")).over(w)
-    starts = F.when(prev.isNull() | (F.unix_micros("ts") - prev > F.lit(gap_us)), 1).otherwise(0)
-    marked = anomalies.withColumn("_new", starts).withColumn(
-        "_inc", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    opens = prev.isNull() | (F.unix_micros("ts") - prev > F.lit(gap_us))
+    marked = anomalies.withColumn("_opens", opens)
+    first_ts = F.last(F.when(F.col("_opens"), F.col("ts")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)
     )
-    g = marked.groupBy(key, "_inc").agg(
+    marked = marked.withColumn("_start", first_ts)
+    return marked.withColumn(
+        "incident_id", F.concat(F.col(key), F.lit("@"), F.unix_micros("_start").cast("string"))
+    ).drop("_opens", "_start")
+
+
+def group_incidents(anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service") -> DataFrame:
+    """Merge each service's anomalies into incidents split by quiet gaps longer
+    than ``gap_minutes`` (see :func:`incident_members`).
+
+    Input needs ``point_id, ts, service, instance, metric_name, severity,
+    confidence``. One row per incident.
+    """
+    members = incident_members(anomalies, gap_minutes, key)
+    g = members.groupBy("incident_id", key).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count("*").alias("anomalies"),
@@ -114,7 +129,7 @@ def group_incidents(anomalies: DataFrame, gap_minutes: float = 10.0, key: str =
         F.min_by("point_id", F.struct("ts", "point_id")).alias("first_point_id"),
     )
     return g.select(
-        F.concat(F.col(key), F.lit("@"), F.unix_micros("started_at").cast("string")).alias("incident_id"),
+        "incident_id",
         key,
         "started_at",
         "ended_at",
