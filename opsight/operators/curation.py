@@ -47,7 +47,7 @@ POINT_COLUMNS = [
 ]
 
 
-def _convert(metric: Column, unit: Column, value: Column) -> tuple[Column, Column]:
+def convert_units(metric: Column, unit: Column, value: Column) -> tuple[Column, Column]:
     """Value and unit in standard units; both null for an unknown unit."""
     conv = std = None
     for m, u, op, operand, s_unit in UNIT_FACTORS:
@@ -83,7 +83,7 @@ def curate_points(metric_points: DataFrame, catalog: DataFrame) -> DataFrame:
     cols = ["point_id", "ts", "service", "instance", "metric_name", "value", "unit", "environment", "received_at"]
     first = first_delivery(metric_points.select(*cols), "point_id", "received_at")
     kept = first.filter(F.col("value").isNotNull() & (F.col("value") >= 0))
-    value, unit = _convert(F.col("metric_name"), F.col("unit"), F.col("value"))
+    value, unit = convert_units(F.col("metric_name"), F.col("unit"), F.col("value"))
     conv = kept.select(
         "point_id",
         "ts",
