@@ -195,3 +195,31 @@ def ingest_health_daily(spark: SparkSession, root: str) -> DataFrame:
 def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Sketched hourly latency percentiles per service."""
     return alerting.latency_percentiles(base.logs(spark, root))
+
+
+def _context(spark, root):
+    from opsight.operators import reports
+
+    inc = base.incidents(spark, root)
+    logs = base.logs(spark, root)
+    snippets = rca.log_snippets(inc, logs)
+    latest = knowledge.latest_versions(read(spark, root, "kb_pages"))
+    chunks = knowledge.chunk(knowledge.extract_text(latest))
+    meta = knowledge.doc_metadata(latest, _catalog(spark, root))
+    sigs = rca.match_signatures(logs.join(snippets.select("log_id").distinct(), "log_id"))
+    return reports.rca_context(
+        inc, snippets, _changes(spark, root, inc), topology.blast_radius(inc, _reach(spark, root)),
+        _causes(spark, root, inc), chunks, meta, sigs,
+    )
+
+
+def rca_context_payload(spark: SparkSession, root: str) -> DataFrame:
+    """One reasoning payload per incident."""
+    return _context(spark, root)
+
+
+def root_cause_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One template root-cause report per incident."""
+    from opsight.operators import reports
+
+    return reports.rca_report(_context(spark, root))
