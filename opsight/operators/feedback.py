@@ -260,8 +260,18 @@ def fp_classifier(labelled: DataFrame, past: DataFrame, seed: int = 7, folds: in
     # folds do not recompute the feature joins for every fit.
     df = df.persist()
     train = df.filter(F.col("split") == "train")
-    model = cv.fit(train)
+    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
     held = df.filter(F.col("split").isin("validation", "test"))
+    if len(counts) < 2:
+        # One class (or none) to learn from: predict its share for every row.
+        prior = float(counts.get(1.0, 0)) / max(sum(counts.values()), 1) if counts else 0.5
+        scored = held.select("incident_id", "split", F.lit(prior).alias("probability"), "is_false_positive")
+        return scored, None
+    if min(counts.values()) >= folds:
+        model = cv.fit(train)
+    else:
+        # Too few of a class for every fold to hold both: fit one model.
+        model = pipe.copy({lr.regParam: 0.1}).fit(train)
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(held).select(
