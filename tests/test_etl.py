@@ -65,7 +65,8 @@ def test_csv_numbers_and_ragged_rows(spark):
     st = {r.line_no: r.status for r in parsed.collect()}
     assert st[5] == raw_files.EXTRA_CELLS and st[7] == raw_files.BLANK
     recs = {r.line_no: json.loads(r.t) for r in raw_files.records(parsed).select("line_no", F.to_json("record").alias("t")).collect()}
-    assert recs[3]["response_time_ms"] == 2500 and recs[3]["status_code"] == 500
+    assert recs[2]["response_time_ms"] == 2500 and recs[2]["status_code"] == 500
+    assert recs[3]["response_time_ms"] == "2500.5"
     assert recs[4]["response_time_ms"] == 2500 and recs[4]["status_code"] == 7
     assert recs[6]["status_code"] is None and "status_code" in recs[6]
     assert recs[8]["message"] == "a, b"
