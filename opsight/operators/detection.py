@@ -43,18 +43,19 @@ def with_baseline(
         F.lag("value", 1).over(w).alias("prev_value"),
     )
     # EWMA over the history array, oldest first: the j-th previous point
-    # (j = 1 nearest) weighs alpha * (1 - alpha)^(j - 1). Folding from the oldest
-    # point, acc * (1 - alpha) + alpha * x builds exactly those weights. The mean
-    # is bound once as a lambda variable so the spread pass reuses it.
+    # (j = 1 nearest) weighs alpha * (1 - alpha)^(j - 1), so the weights of m
+    # points sum to 1 - (1 - alpha)^m. Folding from the oldest point,
+    # acc * (1 - alpha) + alpha * x builds exactly the weighted sum. The mean is
+    # bound once as a lambda variable so the spread pass reuses it; both
+    # folds carry a single double.
     a, r = float(alpha), 1.0 - float(alpha)
     ew = F.expr(
         f"""transform(
-          array(aggregate(_hist, named_struct('sw', 0D, 'swx', 0D),
-            (acc, x) -> named_struct('sw', acc.sw * {r} + {a}, 'swx', acc.swx * {r} + {a} * x))),
-          s -> named_struct(
-            'm', s.swx / s.sw,
-            'sd', sqrt(aggregate(_hist, 0D,
-              (acc, x) -> acc * {r} + {a} * (x - s.swx / s.sw) * (x - s.swx / s.sw)) / s.sw)))[0]"""
+          array(aggregate(_hist, 0D, (acc, x) -> acc * {r} + {a} * x) / (1D - power({r}, size(_hist)))),
+          m -> named_struct(
+            'm', m,
+            'sd', sqrt(aggregate(_hist, 0D, (acc, x) -> acc * {r} + {a} * (x - m) * (x - m))
+                       / (1D - power({r}, size(_hist))))))[0]"""
     )
     out = out.withColumn("_ew", ew)
     out = out.withColumn("ewma", F.col("_ew.m")).withColumn("ew_std", F.col("_ew.sd")).drop("_ew")

@@ -45,5 +45,10 @@ def confirmed(spark: SparkSession, root: str, families=None, fr: DataFrame | Non
 
 
 def incidents(spark: SparkSession, root: str, families=None) -> DataFrame:
-    """Incidents of the confirmed anomalies, split by quiet gaps over 10 minutes."""
-    return decision.group_incidents(confirmed(spark, root, families=families), INCIDENT_GAP_MINUTES)
+    """Incidents of the confirmed anomalies, split by quiet gaps over 10 minutes.
+
+    Incidents are a small aggregate that response jobs read several times
+    (routing, suppression, enrichment, ranking), so the frame is kept after
+    its first computation instead of re-running detection for every branch.
+    """
+    return decision.group_incidents(confirmed(spark, root, families=families), INCIDENT_GAP_MINUTES).persist()

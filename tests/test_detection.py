@@ -101,3 +101,27 @@ def test_severity_bands(spark):
     )
     sev = {r.point_id: r.severity for r in decision.assign_severity(df).collect()}
     assert sev == {1: "critical", 2: "high", 3: "medium", 4: "low", 5: "low", 6: "low"}
+
+
+def test_ewma_matches_direct_formula(spark, small_lake):
+    import numpy as np
+
+    pts = jobs.metric_curation(spark, small_lake).toPandas().sort_values(["service", "instance", "metric_name", "ts", "point_id"])
+    alpha, k = 0.3, 3.0
+    expected = {}
+    for _, g in pts.groupby(["service", "instance", "metric_name"]):
+        v = g["value"].to_numpy()
+        ids = g["point_id"].to_numpy()
+        for i in range(len(v)):
+            hist = v[max(0, i - 50) : i][::-1]
+            if len(hist) < 20:
+                continue
+            w = alpha * (1 - alpha) ** np.arange(len(hist))
+            m = (w * hist).sum() / w.sum()
+            sd = np.sqrt((w * (hist - m) ** 2).sum() / w.sum())
+            if sd > 0 and abs(v[i] - m) > k * sd:
+                expected[int(ids[i])] = (m, sd)
+    got = {r.point_id: (r.ewma, r.ew_std) for r in jobs.ewma_deviation(spark, small_lake).collect()}
+    assert set(got) == set(expected)
+    for pid, (m, sd) in expected.items():
+        assert abs(got[pid][0] - m) <= 1e-9 * max(1.0, abs(m)) and abs(got[pid][1] - sd) <= 1e-9 * max(1.0, sd)
