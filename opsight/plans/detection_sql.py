@@ -101,3 +101,87 @@ SELECT service, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS anomalie
        max(confidence) AS confidence
 FROM numbered GROUP BY service, inc
 """
+
+# Clean logs: one row per log id, trimmed upper-case level, trailing blanks removed.
+CLEAN_LOGS_SQL = """
+SELECT log_id, ts, trace_id, span_id, parent_span_id, service,
+  CASE WHEN upper(regexp_replace(level, '^\\s+|\\s+$', '', 'g')) = 'WARNING' THEN 'WARN'
+       ELSE upper(regexp_replace(level, '^\\s+|\\s+$', '', 'g')) END AS level,
+  path, regexp_replace(message, '\\s+$', '') AS message, status, latency_ms, user_id
+FROM (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY received_at) AS rn FROM app_logs)
+WHERE rn = 1
+"""
+
+THRESHOLD_BREACHES_SQL = f"""
+SELECT point_id, ts, service, instance, metric_name, value, limit_value, value - limit_value AS excess
+FROM (
+  SELECT p.*, CASE WHEN p.metric_name = 'cpu_usage' THEN 90.0
+                   WHEN p.metric_name = 'latency_p95' THEN c.slo_latency_ms END AS limit_value
+  FROM ({CANONICAL_POINTS_SQL}) p LEFT JOIN service_catalog c ON c.service = p.service
+) WHERE value > limit_value
+"""
+
+RATE_OF_CHANGE_JUMPS_SQL = f"""
+SELECT point_id, ts, service, instance, metric_name, value, prev AS previous_value, (value - prev) / prev AS change_ratio
+FROM (
+  SELECT *, lag(value) OVER (PARTITION BY service, instance, metric_name ORDER BY ts, point_id) AS prev
+  FROM ({CANONICAL_POINTS_SQL})
+) WHERE prev > 0 AND (value - prev) / prev > 0.5
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH p AS ({CANONICAL_POINTS_SQL}),
+q AS (
+  SELECT service, instance, metric_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM p GROUP BY ALL HAVING count(*) >= 4
+)
+SELECT p.point_id, p.service, p.instance, p.metric_name, p.ts, p.value, q.q1, q.q3
+FROM p JOIN q USING (service, instance, metric_name)
+WHERE p.value < q.q1 - 1.5 * (q.q3 - q.q1) OR p.value > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+COMPOSITE_CPU_LATENCY_SQL = f"""
+SELECT service, instance, minute, avg_cpu, avg_latency FROM (
+  SELECT p.service, p.instance, make_timestamp(CAST(floor(epoch_us(p.ts) / 60000000) AS BIGINT) * 60000000) AS minute,
+         avg(CASE WHEN metric_name = 'cpu_usage' THEN value END) AS avg_cpu,
+         avg(CASE WHEN metric_name = 'latency_p95' THEN value END) AS avg_latency
+  FROM ({CANONICAL_POINTS_SQL}) p WHERE metric_name IN ('cpu_usage', 'latency_p95') GROUP BY ALL
+) x JOIN service_catalog c USING (service)
+WHERE avg_cpu > 85 AND avg_latency > c.slo_latency_ms
+"""
+
+ERROR_RATE_WINDOWS_SQL = f"""
+SELECT * FROM (
+  SELECT service, make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000) AS window_start,
+         count(*) AS requests, count(*) FILTER (WHERE status >= 500) AS errors,
+         count(*) FILTER (WHERE status >= 500) / count(*) AS error_rate
+  FROM ({CLEAN_LOGS_SQL}) WHERE status IS NOT NULL GROUP BY ALL
+) WHERE error_rate > 0.05
+"""
+
+RETENTION_TIERS_SQL = f"""
+SELECT dt, service, count(*) AS rows, CAST(DATE '2026-03-16' - dt AS INTEGER) AS age_days,
+  CASE WHEN DATE '2026-03-16' - dt < 1 THEN 'hot' WHEN DATE '2026-03-16' - dt < 30 THEN 'cold'
+       WHEN DATE '2026-03-16' - dt < 365 THEN 'archive' ELSE 'expired' END AS tier
+FROM ({CANONICAL_POINTS_SQL}) GROUP BY dt, service
+"""
+
+RECENT_HOT_VIEW_SQL = f"""
+SELECT service, instance, metric_name, CAST(recency AS INTEGER) AS recency, point_id, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY service, instance, metric_name ORDER BY ts DESC, point_id DESC) AS recency
+  FROM ({CANONICAL_POINTS_SQL})
+  WHERE ts > TIMESTAMPTZ '2026-03-15 12:00:00+00' - INTERVAL 24 HOUR AND ts <= TIMESTAMPTZ '2026-03-15 12:00:00+00'
+) WHERE recency <= 10
+"""
+
+METRIC_CORRELATIONS_SQL = f"""
+WITH m AS (
+  SELECT service, metric_name, CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) AS minute, avg(value) AS v
+  FROM ({CANONICAL_POINTS_SQL}) GROUP BY ALL
+)
+SELECT a.service, a.metric_name AS metric_a, b.metric_name AS metric_b, count(*) AS n,
+  CASE WHEN count(*) >= 3 AND stddev_samp(a.v) <> 0 AND stddev_samp(b.v) <> 0
+       THEN covar_samp(a.v, b.v) / (stddev_samp(a.v) * stddev_samp(b.v)) END AS r
+FROM m a JOIN m b ON a.service = b.service AND a.minute = b.minute AND a.metric_name < b.metric_name
+GROUP BY ALL
+"""

@@ -125,3 +125,27 @@ def test_ewma_matches_direct_formula(spark, small_lake):
     assert set(got) == set(expected)
     for pid, (m, sd) in expected.items():
         assert abs(got[pid][0] - m) <= 1e-9 * max(1.0, abs(m)) and abs(got[pid][1] - sd) <= 1e-9 * max(1.0, sd)
+
+
+MORE = [
+    (jobs.log_normalization, "CLEAN_LOGS_SQL", ["log_id"]),
+    (jobs.threshold_breaches, "THRESHOLD_BREACHES_SQL", ["point_id"]),
+    (jobs.rate_of_change_jumps, "RATE_OF_CHANGE_JUMPS_SQL", ["point_id"]),
+    (jobs.iqr_outliers, "IQR_OUTLIERS_SQL", ["point_id"]),
+    (jobs.retention_tiers, "RETENTION_TIERS_SQL", ["dt", "service"]),
+    (jobs.recent_hot_view, "RECENT_HOT_VIEW_SQL", ["service", "instance", "metric_name", "recency"]),
+]
+
+
+@pytest.mark.parametrize("job,name,keys", MORE, ids=[m[1] for m in MORE])
+def test_more_jobs_match_sql(spark, lake, job, name, keys):
+    assert_matches_sql(job(spark, lake), getattr(detection_sql, name), lake, keys)
+
+
+def test_rules_match_sql(spark, lake):
+    from opsight.plans import rules as rule_jobs
+    from opsight.plans import response as resp
+
+    assert_matches_sql(rule_jobs.composite_cpu_latency(spark, lake), detection_sql.COMPOSITE_CPU_LATENCY_SQL, lake, ["service", "instance", "minute"])
+    assert_matches_sql(rule_jobs.error_rate_windows(spark, lake), detection_sql.ERROR_RATE_WINDOWS_SQL, lake, ["service", "window_start"])
+    assert_matches_sql(resp.metric_correlations(spark, lake), detection_sql.METRIC_CORRELATIONS_SQL, lake, ["service", "metric_a", "metric_b"])
