@@ -88,26 +88,52 @@ def assign_severity(anomalies: DataFrame, bands=(2.0, 4.0, 6.0)) -> DataFrame:
     return anomalies.withColumn("ratio", ratio).withColumn("severity", sev)
 
 
-def incident_members(anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service") -> DataFrame:
+def incident_members(
+    anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service", block_minutes: float = 60.0
+) -> DataFrame:
     """Each anomaly with the ``incident_id`` of its incident.
 
     Per ``key`` in ts order (point_id breaks ties), a gap longer than
     ``gap_minutes`` to the previous anomaly opens a new incident; a gap of
     exactly that length stays in it. The id is ``<key>@<epoch micros of the
     first ts>``.
+
+    A busy service is not handled by one task: anomalies are first split into
+    time blocks of ``block_minutes`` and sessionised inside each block; then
+    one row per block decides whether the block's first session continues the
+    previous block's last one, and chains of continuing blocks take the start
+    of the block that opened them.
     """
-    w = Window.partitionBy(key).orderBy("ts", "point_id")
     gap_us = int(gap_minutes * 60_000_000)
-    prev = F.lag(F.unix_micros("ts")).over(w)
-    opens = prev.isNull() | (F.unix_micros("ts") - prev > F.lit(gap_us))
-    marked = anomalies.withColumn("_opens", opens)
-    first_ts = F.last(F.when(F.col("_opens"), F.col("ts")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)
+    blk_us = int(block_minutes * 60_000_000)
+    us = F.unix_micros("ts")
+    a = anomalies.withColumn("_us", us).withColumn("_blk", F.floor(F.col("_us") / F.lit(blk_us)))
+    w = Window.partitionBy(key, "_blk").orderBy("_us", "point_id")
+    prev = F.lag("_us").over(w)
+    a = a.withColumn("_open", prev.isNull() | (F.col("_us") - prev > F.lit(gap_us)))
+    a = a.withColumn(
+        "_lstart", F.last(F.when(F.col("_open"), F.col("_us")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    blocks = a.groupBy(key, "_blk").agg(
+        F.min("_us").alias("_first"),
+        F.max("_us").alias("_last"),
+        F.count_if("_open").alias("_n_open"),
+        F.max(F.when(F.col("_open"), F.col("_us"))).alias("_last_start"),
+    )
+    wb = Window.partitionBy(key).orderBy("_blk")
+    prev_last = F.lag("_last").over(wb)
+    blocks = blocks.withColumn("_cont", prev_last.isNotNull() & (F.col("_first") - prev_last <= F.lit(gap_us)))
+    breaks = ~((F.col("_n_open") == 1) & F.col("_cont"))
+    blocks = blocks.withColumn(
+        "_chain", F.last(F.when(breaks, F.col("_last_start")), ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, 0))
     )
-    marked = marked.withColumn("_start", first_ts)
-    return marked.withColumn(
-        "incident_id", F.concat(F.col(key), F.lit("@"), F.unix_micros("_start").cast("string"))
-    ).drop("_opens", "_start")
+    blocks = blocks.withColumn(
+        "_first_global", F.when(F.col("_cont"), F.lag("_chain").over(wb)).otherwise(F.col("_first"))
+    ).select(key, "_blk", "_first", "_first_global")
+    j = a.join(blocks, [key, "_blk"])
+    start = F.when(F.col("_lstart") == F.col("_first"), F.col("_first_global")).otherwise(F.col("_lstart"))
+    out = j.withColumn("incident_id", F.concat(F.col(key), F.lit("@"), start.cast("string")))
+    return out.drop("_us", "_blk", "_open", "_lstart", "_first", "_first_global")
 
 
 def group_incidents(anomalies: DataFrame, gap_minutes: float = 10.0, key: str = "service") -> DataFrame:

@@ -149,3 +149,26 @@ def test_rules_match_sql(spark, lake):
     assert_matches_sql(rule_jobs.composite_cpu_latency(spark, lake), detection_sql.COMPOSITE_CPU_LATENCY_SQL, lake, ["service", "instance", "minute"])
     assert_matches_sql(rule_jobs.error_rate_windows(spark, lake), detection_sql.ERROR_RATE_WINDOWS_SQL, lake, ["service", "window_start"])
     assert_matches_sql(resp.metric_correlations(spark, lake), detection_sql.METRIC_CORRELATIONS_SQL, lake, ["service", "metric_a", "metric_b"])
+
+
+def test_block_split_sessions_match_brute_force(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    gaps = rng.choice([1, 5, 9, 10, 11, 30, 90, 200], size=300)
+    t = np.cumsum(gaps) * 60.0
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(i + 1, t0 + dt.timedelta(seconds=float(x)), "a" if i % 3 else "b", "p", "cpu_usage", "low", 0.6) for i, x in enumerate(t)]
+    df = spark.createDataFrame(
+        rows, "point_id long, ts timestamp, service string, instance string, metric_name string, severity string, confidence double"
+    )
+    got = {r.point_id: r.incident_id for r in decision.incident_members(df, 10, block_minutes=45).collect()}
+    expected = {}
+    for svc in ("a", "b"):
+        start = prev = None
+        for ts, pid in sorted((r[1], r[0]) for r in rows if r[2] == svc):
+            if prev is None or (ts - prev).total_seconds() > 600:
+                start = ts
+            prev = ts
+            expected[pid] = f"{svc}@{int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)}"
+    assert got == expected
