@@ -185,3 +185,38 @@ SELECT a.service, a.metric_name AS metric_a, b.metric_name AS metric_b, count(*)
 FROM m a JOIN m b ON a.service = b.service AND a.minute = b.minute AND a.metric_name < b.metric_name
 GROUP BY ALL
 """
+
+SUSTAINED_HIGH_CPU_SQL = f"""
+WITH m AS (
+  SELECT *, value > 90 AS above,
+    lag(value > 90) OVER w AS prev_above, lag(ts) OVER w AS prev_ts
+  FROM ({CANONICAL_POINTS_SQL}) WHERE metric_name = 'cpu_usage'
+  WINDOW w AS (PARTITION BY service, instance, metric_name ORDER BY ts, point_id)
+), r AS (
+  SELECT *, sum(CASE WHEN above AND (prev_above IS NULL OR NOT prev_above OR ts - prev_ts > INTERVAL 2 MINUTE) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY service, instance, metric_name ORDER BY ts, point_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM m
+), a AS (SELECT * FROM r WHERE above),
+g AS (SELECT service, instance, run, min(ts) AS run_start, max(ts) AS run_end, count(*) AS points, max(value) AS peak FROM a GROUP BY ALL)
+SELECT g.service, g.instance, g.run_start, g.run_end, min(a.ts) AS fired_at, g.points, g.peak
+FROM g JOIN a ON a.service = g.service AND a.instance = g.instance AND a.run = g.run AND a.ts >= g.run_start + INTERVAL 5 MINUTE
+GROUP BY g.service, g.instance, g.run, g.run_start, g.run_end, g.points, g.peak
+"""
+
+# Failed logins counted over (ts - 10 minutes, ts] per user.
+LOGIN_FAILURE_COUNTS_SQL = f"""
+SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY ts
+                         RANGE BETWEEN INTERVAL 599999999 MICROSECONDS PRECEDING AND CURRENT ROW) AS cnt
+FROM ({CLEAN_LOGS_SQL}) WHERE status = 401 AND path = '/auth/login' AND user_id IS NOT NULL
+"""
+
+FAILED_LOGIN_BURSTS_SQL = f"""
+WITH f AS (SELECT * FROM ({LOGIN_FAILURE_COUNTS_SQL}) WHERE cnt > 5),
+b AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
+    OVER (PARTITION BY user_id ORDER BY ts, log_id ROWS UNBOUNDED PRECEDING) AS burst
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, log_id) AS prev FROM f)
+)
+SELECT user_id, min(ts) AS first_fired_at, max(ts) AS last_fired_at, count(*) AS firings, max(cnt) AS max_count
+FROM b GROUP BY user_id, burst
+"""

@@ -172,3 +172,10 @@ def test_block_split_sessions_match_brute_force(spark):
             prev = ts
             expected[pid] = f"{svc}@{int((start - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)}"
     assert got == expected
+
+
+def test_rule_jobs_match_sql(spark, lake):
+    from opsight.plans import rules as rule_jobs
+
+    assert_matches_sql(rule_jobs.sustained_high_cpu(spark, lake), detection_sql.SUSTAINED_HIGH_CPU_SQL, lake, ["service", "instance", "run_start"])
+    assert_matches_sql(rule_jobs.failed_login_bursts(spark, lake), detection_sql.FAILED_LOGIN_BURSTS_SQL, lake, ["user_id", "first_fired_at"])
