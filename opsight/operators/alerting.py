@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opsight.functions.common import severity_rank, small
 from opsight.functions.time import utc_date, utc_floor
+from opsight.operators.quantiles import exact_percentiles
 
 # Channels per severity: critical pages and posts to the critical channel; high
 # posts to the alerts channel and opens a ticket; medium posts to notifications;
@@ -211,14 +212,15 @@ def service_overview(points: DataFrame, confirmed: DataFrame, catalog: DataFrame
     slo = small(catalog.select("service", "slo_latency_ms"))
     p = points.select("service", "metric_name", "value", utc_floor("ts", 3600).alias("hour")).join(slo, "service", "left")
     lat = F.when(F.col("metric_name") == "latency_p95", F.col("value"))
+    p95 = exact_percentiles(p.withColumn("_lat", lat), ["service", "hour"], "_lat", [0.95]).withColumnRenamed("p_0", "p95_latency")
     g = p.groupBy("service", "hour").agg(
         F.avg(F.when(F.col("metric_name") == "cpu_usage", F.col("value"))).alias("avg_cpu"),
         F.avg(lat).alias("avg_latency"),
-        F.percentile(lat, 0.95).alias("p95_latency"),
         F.count(lat).alias("_nlat"),
         F.count_if((F.col("metric_name") == "latency_p95") & (F.col("value") <= F.col("slo_latency_ms"))).alias("_ok"),
         F.max("slo_latency_ms").alias("_slo"),
     )
+    g = g.join(p95, ["service", "hour"], "left")
     anomalies = confirmed.groupBy("service", utc_floor("ts", 3600).alias("hour")).agg(F.count("*").alias("anomalies"))
     prev = g.select(
         "service",
@@ -248,8 +250,9 @@ def pipeline_health(raw_points: DataFrame, confirmed: DataFrame, actions: DataFr
         F.count("*").alias("rows"),
         (F.count("*") - F.count_distinct("point_id")).alias("repeated_rows"),
         F.count_if(F.col("_d") > F.lit(late_minutes * 60.0)).alias("late_rows"),
-        F.percentile("_d", 0.5).alias("median_delay_s"),
     )
+    med = exact_percentiles(r, ["day"], "_d", [0.5]).withColumnRenamed("p_0", "median_delay_s")
+    vol = vol.join(med, "day", "left")
     an = confirmed.groupBy(utc_date("ts").alias("day")).agg(F.count("*").alias("anomalies"))
     al = (
         actions.dropDuplicates(["action_id"])

@@ -101,3 +101,16 @@ def test_kmeans_laws(spark):
     d = np.linalg.norm(pts[:, None, :] - cents[None, :, :], axis=2)
     assert (d.argmin(axis=1) == lab).all()
     assert np.allclose(d[np.arange(len(pts)), lab], got.distance.to_numpy())
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from opsight.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(2)
+    rows = [(int(k), float(v)) for k in range(4) for v in np.concatenate([rng.exponential(50, 2000 * (k + 1)).round(2), np.zeros(500 * k)])]
+    rows += [(9, 1.0), (8, 2.0), (8, 2.0), (8, 5.0)]
+    df = spark.createDataFrame(rows, "k long, x double")
+    got = {r.k: (r.p_0, r.p_1) for r in exact_percentiles(df, ["k"], "x", [0.5, 0.95]).collect()}
+    for k in {r[0] for r in rows}:
+        xs = np.array([v for kk, v in rows if kk == k])
+        assert np.allclose(got[k], np.percentile(xs, [50, 95]), rtol=1e-12)
