@@ -188,11 +188,9 @@ def bucket_counts(docs: DataFrame, keys: list[str], text: str = "text", dim: int
 
 def idf_table(chunk_counts: DataFrame, keys: list[str]) -> DataFrame:
     """Smoothed inverse document frequency per bucket: ln((N + 1) / (df + 1)) + 1."""
-    n = chunk_counts.select(*keys).distinct().agg(F.count("*").alias("_N"))
+    n = chunk_counts.select(*keys).distinct().count()
     df = chunk_counts.groupBy("bucket").agg(F.count("*").alias("_df"))
-    return df.crossJoin(F.broadcast(n)).select(
-        "bucket", (F.log((F.col("_N") + 1) / (F.col("_df") + 1)) + 1).alias("idf")
-    ), n
+    return df.select("bucket", (F.log(F.lit(float(n + 1)) / (F.col("_df") + 1)) + 1).alias("idf")), n
 
 
 def sparse_weights(counts: DataFrame, idf: DataFrame, keys: list[str]) -> DataFrame:
@@ -258,11 +256,12 @@ def bm25_scores(queries: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float
     ck = ["page_id", "chunk_no"]
     toks = chunks.select(*ck, tokens(F.col("text")).alias("_t"))
     dl = toks.select(*ck, F.size("_t").alias("dl"))
-    stats = dl.agg(F.count("*").alias("_N"), F.avg("dl").alias("_avgdl"))
+    stats = dl.agg(F.count("*").alias("n"), F.avg("dl").alias("avgdl")).collect()[0]
+    n_docs, avgdl = stats["n"], stats["avgdl"] or 0.0
     post = toks.select(*ck, F.explode("_t").alias("tok")).groupBy(*ck, "tok").agg(F.count("*").alias("tf"))
     df = post.groupBy("tok").agg(F.count("*").alias("_df"))
-    idf = df.crossJoin(F.broadcast(stats)).select(
-        "tok", F.log(1 + (F.col("_N") - F.col("_df") + 0.5) / (F.col("_df") + 0.5)).alias("idf"), "_avgdl"
+    idf = df.select(
+        "tok", F.log(1 + (F.lit(float(n_docs)) - F.col("_df") + 0.5) / (F.col("_df") + 0.5)).alias("idf"), F.lit(float(avgdl)).alias("_avgdl")
     )
     qt = queries.select("incident_id", F.explode(F.array_distinct(tokens(F.col("text")))).alias("tok"))
     j = qt.join(idf, "tok").join(post, "tok").join(dl, ck)

@@ -252,11 +252,10 @@ def random_cut_forest(
     out_cols = [c for c in shingles.columns if c not in feats]
     fields = [f for f in shingles.schema.fields if f.name in out_cols]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", raw double"
-    raw = shingles.mapInPandas(_rcf_score(dims, forest, out_cols), schema)
-    mx = raw.agg(F.max("raw").alias("_mx"))
-    return raw.crossJoin(F.broadcast(mx)).withColumn(
-        "score", F.when(F.col("_mx") > 0, F.col("raw") / F.col("_mx")).otherwise(F.lit(0.0))
-    ).drop("_mx", "raw")
+    raw = shingles.mapInPandas(_rcf_score(dims, forest, out_cols), schema).persist()
+    mx = raw.agg(F.max("raw")).collect()[0][0]
+    scale = F.col("raw") / F.lit(mx) if mx else F.lit(0.0)
+    return raw.withColumn("score", scale).drop("raw")
 
 
 def dbscan_time(anomalies: DataFrame, eps_minutes: float = 5.0, min_pts: int = 3, key: str = "service") -> DataFrame:

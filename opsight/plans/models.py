@@ -87,14 +87,15 @@ def anomaly_kmeans_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
         F.log1p(F.abs(F.col("value") - F.col("b_mean")) / F.col("b_std")).alias("z"),
     )
     cols = [c for c in feats.columns if c != "point_id"]
-    stats = feats.agg(*[F.avg(c).alias(f"mu_{c}") for c in cols], *[F.stddev_samp(c).alias(f"sd_{c}") for c in cols])
-    z = feats.crossJoin(F.broadcast(stats)).select(
-        "point_id",
-        *[
-            F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).otherwise(F.lit(0.0)).alias(c)
-            for c in cols
-        ],
-    )
+    stats = feats.agg(*[F.avg(c).alias(f"mu_{c}") for c in cols], *[F.stddev_samp(c).alias(f"sd_{c}") for c in cols]).collect()[0]
+
+    def std(c):
+        mu, sd = stats[f"mu_{c}"], stats[f"sd_{c}"]
+        if mu is None or sd is None or sd <= 0:
+            return F.lit(0.0).alias(c)
+        return ((F.col(c) - F.lit(mu)) / F.lit(sd)).alias(c)
+
+    z = feats.select("point_id", *[std(c) for c in cols])
     return ml.kmeans_clusters(spark, z, cols, k=k, seed=42)
 
 
