@@ -65,15 +65,26 @@ def sustained(
 
 
 def failed_attempts(
-    events: DataFrame, key: str = "user_id", within_minutes: float = 10.0, n: int = 5
+    events: DataFrame, key: str = "user_id", within_minutes: float = 10.0, n: int = 5, block_minutes: float = 60.0
 ) -> DataFrame:
     """Rows where the key's failures in ``(ts - within, ts]`` number more than ``n``.
 
     ``events`` holds only failures. Adds ``count`` and keeps firing rows.
+    A busy key is split into time blocks of ``block_minutes``; each block also
+    receives, as context, the previous block's rows from its last ``within``
+    minutes, so every count is exact while no task holds the whole key.
     """
     span = int(within_minutes * MINUTE_US)
-    w = Window.partitionBy(key).orderBy(F.unix_micros("ts")).rangeBetween(-(span - 1), 0)
-    counted = events.withColumn("count", F.count("*").over(w))
+    blk = max(int(block_minutes * MINUTE_US), span)
+    us = F.unix_micros("ts")
+    b = F.floor(us / F.lit(blk))
+    tail = (us - b * F.lit(blk)) >= F.lit(blk - span)
+    copies = F.when(tail, F.array(F.struct(b.alias("blk"), F.lit(False).alias("ctx")), F.struct((b + 1).alias("blk"), F.lit(True).alias("ctx")))).otherwise(
+        F.array(F.struct(b.alias("blk"), F.lit(False).alias("ctx")))
+    )
+    x = events.select("*", F.explode(copies).alias("_c")).select("*", F.col("_c.blk").alias("_blk"), F.col("_c.ctx").alias("_ctx")).drop("_c")
+    w = Window.partitionBy(key, "_blk").orderBy(F.unix_micros("ts")).rangeBetween(-(span - 1), 0)
+    counted = x.withColumn("count", F.count("*").over(w)).filter(~F.col("_ctx")).drop("_blk", "_ctx")
     return counted.filter(F.col("count") > F.lit(n))
 
 

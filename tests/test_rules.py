@@ -45,3 +45,18 @@ def test_bursts_merge_nearby_firings(spark):
     fired = rules.failed_attempts(_failures(spark, list(range(0, 8)) + list(range(40, 47))), "user_id", 10, 5)
     b = sorted(rules.bursts(fired).collect(), key=lambda r: r.first_fired_at)
     assert [(r.firings, r.max_count) for r in b] == [(3, 8), (2, 7)]
+
+
+def test_failed_attempts_blocks_are_exact(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    mins = sorted(rng.uniform(0, 600, 400).round(3))
+    fails = _failures(spark, mins)
+    blocked = {r.log_id: r["count"] for r in rules.failed_attempts(fails, "user_id", 10, 2, block_minutes=15).collect()}
+    expected = {}
+    for i, m in enumerate(mins):
+        c = sum(1 for x in mins if m - 10 < x <= m)
+        if c > 2:
+            expected[i + 1] = c
+    assert blocked == expected
