@@ -39,7 +39,8 @@ class BatchState:
 
 def read_all(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """Union of every batch's output of table ``name``."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}").select(*empty.columns)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return empty
