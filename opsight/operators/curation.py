@@ -72,16 +72,23 @@ def first_delivery(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.groupBy(key).agg(packed).select(key, "_first.*").select(*df.columns)
 
 
-def curate_points(metric_points: DataFrame, catalog: DataFrame) -> DataFrame:
+def curate_points(metric_points: DataFrame, catalog: DataFrame, keep: tuple = (), metrics: tuple | None = None) -> DataFrame:
     """Raw agent samples -> canonical points (metric curation).
 
     One row per ``point_id``: the earliest delivery, dropped when its value is
     null or negative or its unit is unknown; values in standard units,
     environment trimmed and lower-cased, team and group from the catalog, and
-    ``dt`` the UTC date of ``ts``.
+    ``dt`` the UTC date of ``ts``. ``keep`` names extra raw columns carried
+    from the earliest delivery (such as the ``is_anomaly`` label). With
+    ``metrics``, only those metric names are read: every copy of a sample has
+    the sample's metric name, so the filter can go to the scan before the
+    copies are collapsed.
     """
-    cols = ["point_id", "ts", "service", "instance", "metric_name", "value", "unit", "environment", "received_at"]
-    first = first_delivery(metric_points.select(*cols), "point_id", "received_at")
+    cols = ["point_id", "ts", "service", "instance", "metric_name", "value", "unit", "environment", "received_at", *keep]
+    raw = metric_points.select(*cols)
+    if metrics:
+        raw = raw.filter(F.col("metric_name").isin(*metrics))
+    first = first_delivery(raw, "point_id", "received_at")
     kept = first.filter(F.col("value").isNotNull() & (F.col("value") >= 0))
     value, unit = convert_units(F.col("metric_name"), F.col("unit"), F.col("value"))
     conv = kept.select(
@@ -94,18 +101,16 @@ def curate_points(metric_points: DataFrame, catalog: DataFrame) -> DataFrame:
         unit.alias("unit"),
         F.lower(F.regexp_replace("environment", r"^\s+|\s+$", "")).alias("environment"),
         "received_at",
+        *keep,
     ).filter(F.col("unit").isNotNull())
     dims = small(catalog.select("service", "team", "service_group"))
     out = conv.join(dims, "service", "left").withColumn("dt", utc_date("ts"))
-    return out.select(*POINT_COLUMNS)
+    return out.select(*POINT_COLUMNS, *keep)
 
 
 def labelled_points(metric_points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Canonical points with the ``is_anomaly`` label of their earliest copy."""
-    cols = ["point_id", "ts", "service", "instance", "metric_name", "value", "unit", "environment", "received_at", "is_anomaly"]
-    first = first_delivery(metric_points.select(*cols), "point_id", "received_at")
-    labels = first.select("point_id", F.col("is_anomaly").alias("label"))
-    return curate_points(metric_points, catalog).join(labels, "point_id")
+    """Canonical points with the ``is_anomaly`` label of their earliest copy, as ``label``."""
+    return curate_points(metric_points, catalog, keep=("is_anomaly",)).withColumnRenamed("is_anomaly", "label")
 
 
 def normalize_level(col) -> Column:

@@ -12,9 +12,9 @@ from opsight.sources.tables import read
 INCIDENT_GAP_MINUTES = 10.0
 
 
-def points(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical metric points."""
-    return curation.curate_points(read(spark, root, "metric_points"), read(spark, root, "service_catalog"))
+def points(spark: SparkSession, root: str, metrics: tuple | None = None) -> DataFrame:
+    """Canonical metric points, optionally of some metrics only (read at the scan)."""
+    return curation.curate_points(read(spark, root, "metric_points"), read(spark, root, "service_catalog"), metrics=metrics)
 
 
 def logs(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from opsight.sources.tables import read
 
 def sustained_high_cpu(spark: SparkSession, root: str, limit=90.0, duration_minutes=5.0, max_gap_minutes=2.0) -> DataFrame:
     """CPU runs above 90 percent lasting 5 minutes; a gap over 2 minutes ends a run."""
-    cpu = base.points(spark, root).filter(F.col("metric_name") == "cpu_usage")
+    cpu = base.points(spark, root, metrics=("cpu_usage",))
     out = rules.sustained(cpu, limit, duration_minutes, max_gap_minutes)
     return out.select("service", "instance", "run_start", "run_end", "fired_at", "points", "peak")
 
@@ -26,7 +26,8 @@ def failed_login_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 def composite_cpu_latency(spark: SparkSession, root: str) -> DataFrame:
     """Pod-minutes with mean CPU above 85 and latency above the objective."""
-    return rules.composite(base.points(spark, root), read(spark, root, "service_catalog"))
+    pts = base.points(spark, root, metrics=("cpu_usage", "latency_p95"))
+    return rules.composite(pts, read(spark, root, "service_catalog"))
 
 
 def error_rate_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -43,4 +44,4 @@ def calendar_tagging(spark: SparkSession, root: str) -> DataFrame:
 def rule_engine_run(spark: SparkSession, root: str) -> DataFrame:
     """The shipped rule set: sustained CPU above 85 for 10 minutes, more than five
     failed logins in 10 minutes."""
-    return rules.evaluate_rules(base.points(spark, root), base.logs(spark, root))
+    return rules.evaluate_rules(base.points(spark, root, metrics=("cpu_usage",)), base.logs(spark, root))
