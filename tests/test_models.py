@@ -114,3 +114,67 @@ def test_exact_percentiles_match_numpy(spark):
     for k in {r[0] for r in rows}:
         xs = np.array([v for kk, v in rows if kk == k])
         assert np.allclose(got[k], np.percentile(xs, [50, 95]), rtol=1e-12)
+
+
+def _py_reasons(payload: bytes):
+    """Straight Python version of the envelope contract."""
+    import math
+    import re
+
+    try:
+        text = payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return ["bad_utf8"]
+    try:
+        d = json.loads(text)
+    except ValueError:
+        return ["bad_json"]
+    if not isinstance(d, dict):
+        return ["bad_json"]
+    out = []
+    if not isinstance(d.get("id"), str):
+        out.append("missing_id")
+    svc = next((d[k] for k in ("service", "service_id", "service_name") if k in d), None)
+    if not (isinstance(svc, str) and svc != ""):
+        out.append("missing_service")
+    ts = d.get("timestamp")
+    frac = r"(\.\d+)?"
+    ok_ts = (isinstance(ts, int) and not isinstance(ts, bool)) or (
+        isinstance(ts, str)
+        and (
+            re.fullmatch(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}" + frac + r"(Z|[+-]\d{2}:?\d{2})?", ts)
+            or re.fullmatch(r"\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}" + frac, ts)
+        )
+    )
+    if not ok_ts:
+        out.append("bad_timestamp")
+    typ = d.get("type")
+    if typ not in ("metric", "log", "apm") or not isinstance(typ, str):
+        out.append("bad_type")
+        return out
+    v = d.get("value")
+    if typ in ("metric", "apm"):
+        if not isinstance(d.get("metric_name"), str):
+            out.append("missing_metric_name")
+        num = None
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            num = float(v)
+        elif isinstance(v, str):
+            try:
+                num = float(v)
+            except ValueError:
+                num = None
+        if num is None or not math.isfinite(num):
+            out.append("bad_value")
+    elif not isinstance(v, str):
+        out.append("bad_value")
+    return out
+
+
+def test_validation_matches_plain_python(spark, lake):
+    from opsight.plans import ingest
+
+    raw = {r.msg_id: bytes(r.payload) for r in spark.read.parquet(f"{lake}/ingest_messages.parquet").select("msg_id", "payload").collect()}
+    got = {r.msg_id: r.reasons for r in ingest.record_validation(spark, lake).collect()}
+    diff = [(k, got[k], _py_reasons(p)) for k, p in raw.items() if got[k] != _py_reasons(p)]
+    assert not diff, diff[:5]
