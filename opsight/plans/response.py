@@ -223,3 +223,18 @@ def root_cause_reports(spark: SparkSession, root: str) -> DataFrame:
     from opsight.operators import reports
 
     return reports.rca_report(_context(spark, root))
+
+
+def alert_noise_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and UTC day: incidents, alerts kept after suppression and
+    the share of repeat alerts suppressed (the noise the quiet period removes)."""
+    from opsight.functions.time import utc_date
+
+    inc = base.incidents(spark, root)
+    sup = alerting.suppress_alerts(inc, 30.0).join(inc.select("incident_id", "started_at"), "incident_id")
+    g = sup.groupBy("service", utc_date("started_at").alias("day")).agg(
+        F.count("*").alias("incidents"),
+        F.count_if("kept").alias("kept"),
+        F.count_if(F.col("reason") == "escalation").alias("escalations"),
+    )
+    return g.withColumn("suppressed_share", (F.col("incidents") - F.col("kept")) / F.col("incidents"))
