@@ -53,3 +53,22 @@ def _iso_to_micros(text: str) -> int:
         dt = dt.replace(tzinfo=timezone.utc)
     delta = dt - datetime(1970, 1, 1, tzinfo=timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def utc_hour_of_day(col) -> Column:
+    """Hour of day (0-23) in UTC."""
+    return ((F.floor(F.unix_micros(_c(col)) / F.lit(MICROS["hour"]))) % F.lit(24)).cast("int")
+
+
+def utc_iso(col) -> Column:
+    """ISO-8601 text of a timestamp in UTC with microseconds and a Z suffix."""
+    c = _c(col)
+    us = F.unix_micros(c)
+    secs = F.floor(us / F.lit(1_000_000))
+    frac = F.lpad((us - secs * F.lit(1_000_000)).cast("string"), 6, "0")
+    day = F.date_from_unix_date(F.floor(us / F.lit(MICROS["day"])).cast("int"))
+    sod = secs - F.floor(us / F.lit(MICROS["day"])) * F.lit(86_400)
+    hh = F.lpad(F.floor(sod / 3600).cast("string"), 2, "0")
+    mm = F.lpad(F.floor((sod % 3600) / 60).cast("string"), 2, "0")
+    ss = F.lpad((sod % 60).cast("string"), 2, "0")
+    return F.concat(day.cast("string"), F.lit("T"), hh, F.lit(":"), mm, F.lit(":"), ss, F.lit("."), frac, F.lit("Z"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.common import severity_rank, small
-from opsight.functions.time import utc_date, utc_floor
+from opsight.functions.time import utc_date, utc_floor, utc_iso
 from opsight.operators.quantiles import exact_percentiles
 
 # Channels per severity: critical pages and posts to the critical channel; high
@@ -139,7 +139,7 @@ def alert_payloads(routed: DataFrame, incidents: DataFrame, enriched: DataFrame)
             F.col("incident_id"),
             F.col("severity"),
             F.col("service"),
-            F.date_format("started_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("started_at"),
+            utc_iso("started_at").alias("started_at"),
             F.col("top_cause"),
             F.col("oncall"),
             F.col("runbook_url"),

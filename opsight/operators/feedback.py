@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.common import hash_unit, small
-from opsight.functions.time import utc_week_start
+from opsight.functions.time import utc_hour_of_day, utc_week_start
 from opsight.operators.joins import interval_join
 
 FEATURES = ["avg_cpu", "max_cpu", "avg_latency", "max_latency", "sum_errors", "avg_rate"]
@@ -243,7 +243,7 @@ def fp_classifier(labelled: DataFrame, past: DataFrame, seed: int = 7, folds: in
         F.col("is_false_positive").cast("double").alias("label"),
         *[F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c) for c in FEATURES],
         has.alias("has_metrics"),
-        F.hour("opened_at").cast("double").alias("hour"),
+        utc_hour_of_day("opened_at").cast("double").alias("hour"),
         F.coalesce("source", F.lit("none")).alias("source"),
         "severity",
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.time import utc_iso
 from opsight.operators import knowledge, rca
 
 
@@ -72,7 +73,7 @@ def rca_context(
         "Upstream: %s. Downstream: %s. Recent change: %s. Log evidence: %s. "
         "Name the most likely root cause and the next actions.",
         F.col("incident_id"), F.col("service"), F.col("severity"),
-        F.date_format("started_at", "yyyy-MM-dd HH:mm:ss"), F.date_format("ended_at", "yyyy-MM-dd HH:mm:ss"),
+        utc_iso("started_at"), utc_iso("ended_at"),
         F.col("anomalies"), F.array_join("metrics", ", "),
         F.coalesce(F.array_join("upstream", ", "), F.lit("none")), F.coalesce(F.array_join("downstream", ", "), F.lit("none")),
         F.coalesce(F.concat_ws(" ", F.col("change.kind"), F.col("change.version")), F.lit("none")),

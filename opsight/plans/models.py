@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.time import utc_floor
+from opsight.functions.time import utc_floor, utc_hour_of_day
 from opsight.operators import curation, decision, detection, ml, timeseries
 from opsight.operators.curation import labelled_points
 from opsight.plans import base
@@ -82,7 +82,7 @@ def anomaly_kmeans_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
     feats = v.select(
         "point_id",
         *[(F.col("metric_name") == m).cast("double").alias(f"m_{m}") for m in METRICS],
-        (F.hour(utc_floor("ts", 3600)) / F.lit(23.0)).alias("hour"),
+        (utc_hour_of_day("ts") / F.lit(23.0)).alias("hour"),
         F.log1p(F.col("value") / F.col("b_mean")).alias("spike"),
         F.log1p(F.abs(F.col("value") - F.col("b_mean")) / F.col("b_std")).alias("z"),
     )
