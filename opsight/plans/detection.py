@@ -118,3 +118,35 @@ def log_normalization(spark: SparkSession, root: str) -> DataFrame:
 def points_reshape(spark: SparkSession, root: str) -> DataFrame:
     """Agent points and log latencies in one long table."""
     return curation.to_points(base.points(spark, root), base.logs(spark, root))
+
+
+def run_metric_curation(spark: SparkSession, root: str, lake_path: str, table: str = "curated_points") -> DataFrame:
+    """Write canonical points as partitioned Parquet (replacing only the dates
+    and services of this run) and register them as a catalog table."""
+    from opsight.sources import lake
+
+    lake.write_curated(base.points(spark, root), lake_path)
+    return lake.register_lake(spark, lake_path, table)
+
+
+def run_incident_detection(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Flagship with its outputs: confirmed anomalies as day-partitioned JSON,
+    the incidents table, and one confirmation event per incident."""
+    from opsight.sources import lake
+
+    conf = base.confirmed(spark, root, families=base.FLAGSHIP_FAMILIES).select(
+        "point_id", "ts", "service", "instance", "metric_name", "value", "confidence", "severity", "methods_triggered", "score_components"
+    )
+    lake.write_results(conf, f"{out_root}/anomalies", "ts")
+    inc = incident_detection(spark, root)
+    inc.write.mode("overwrite").parquet(f"{out_root}/incidents")
+    events = inc.select(
+        F.lit("anomaly.confirmed").alias("event"),
+        F.concat("service", F.lit("@"), F.unix_micros("started_at").cast("string")).alias("incident_id"),
+        "service",
+        "started_at",
+        "severity",
+        "confidence",
+    )
+    lake.write_results(events, f"{out_root}/events", "started_at")
+    return inc

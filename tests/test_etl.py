@@ -148,3 +148,28 @@ def test_filtered_objects_written(spark, lake, tmp_path):
     folders = [d for d in os.listdir(f"{out}/filtered") if d.startswith("output_key=")]
     n_files = spark.read.parquet(f"{lake}/raw_files.parquet").select(raw_files.output_key("file_key")).distinct().count()
     assert len(folders) == n_files
+
+
+def test_curated_lake_round_trip(spark, small_lake, tmp_path):
+    from opsight.plans import detection
+
+    path = str(tmp_path / "curated")
+    table = detection.run_metric_curation(spark, small_lake, path, "curated_points_test")
+    expected = detection.metric_curation(spark, small_lake)
+    got = table.select(*expected.columns)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    # Re-running replaces the touched partitions instead of duplicating them.
+    detection.run_metric_curation(spark, small_lake, path, "curated_points_test")
+    assert spark.read.parquet(path).count() == expected.count()
+
+
+def test_incident_outputs_written(spark, small_lake, tmp_path):
+    from opsight.plans import detection
+
+    out = str(tmp_path / "results")
+    inc = detection.run_incident_detection(spark, small_lake, out)
+    assert spark.read.json(f"{out}/events").count() == inc.count()
+    assert spark.read.parquet(f"{out}/incidents").count() == inc.count()
+    n_conf = sum(r.anomalies for r in inc.collect())
+    assert spark.read.json(f"{out}/anomalies").count() == n_conf
