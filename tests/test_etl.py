@@ -173,3 +173,20 @@ def test_incident_outputs_written(spark, small_lake, tmp_path):
     assert spark.read.parquet(f"{out}/incidents").count() == inc.count()
     n_conf = sum(r.anomalies for r in inc.collect())
     assert spark.read.json(f"{out}/anomalies").count() == n_conf
+
+
+def test_file_readers(spark, tmp_path):
+    from opsight.sources import lake
+
+    d = tmp_path / "in"
+    d.mkdir()
+    # Files made up for the test.
+    (d / "a.jsonl").write_text('{"a": 1}\n\nbroken\n{"a": 2}\n')
+    (d / "b.json").write_text('{\n  "a": 3,\n  "b": null\n}\n')
+    (d / "c.csv").write_text("a,b\n007,x\n1,2,3\n4\n")
+    jl = raw_files.read_jsonl(spark, str(d / "a.jsonl"))
+    assert sorted(r.line_no for r in jl.collect()) == [1, 4]
+    js = lake.read_json_objects(spark, str(d / "b.json")).select(F.to_json("record").alias("t")).collect()
+    assert json.loads(js[0].t) == {"a": 3, "b": None}
+    cs = lake.read_csv_records(spark, str(d / "c.csv")).select("line_no", F.to_json("record").alias("t")).orderBy("line_no").collect()
+    assert [(r.line_no, json.loads(r.t)) for r in cs] == [(2, {"a": 7, "b": "x"}), (4, {"a": 4, "b": None})]
