@@ -86,7 +86,7 @@ def test_malformed_json_lines_dropped(spark):
     assert st == {1: "record", 2: "blank", 3: "unparsable", 4: "unparsable", 5: "unparsable", 6: "record"}
 
 
-def _reference_filter(body):
+def _plain_filter(body):
     """Straight Python version of the shipped filter over one object."""
     sev, svc = ["INFO", "WARN", "ERROR"], ["checkout-api", "wallet-svc", "identity-svc"]
 
@@ -131,7 +131,7 @@ def _reference_filter(body):
 
 def test_filter_matches_plain_python(spark, lake):
     rows = duckdb.connect().execute(f"SELECT file_key, body FROM '{lake}/raw_files.parquet'").fetchall()
-    expected = {(k, i): r for k, b in rows for i, r in _reference_filter(b)}
+    expected = {(k, i): r for k, b in rows for i, r in _plain_filter(b)}
     got = {
         (r.file_key, r.line_no): json.loads(r.t)
         for r in etl.raw_file_filter(spark, lake).select("file_key", "line_no", F.to_json("record").alias("t")).collect()

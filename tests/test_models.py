@@ -117,7 +117,7 @@ def test_exact_percentiles_match_numpy(spark):
 
 
 def _py_reasons(payload: bytes):
-    """Straight Python version of the envelope contract."""
+    """Straight Python version of the envelope rules."""
     import math
     import re
 
