@@ -258,31 +258,53 @@ def random_cut_forest(
     return raw.withColumn("score", scale).drop("raw")
 
 
-def dbscan_time(anomalies: DataFrame, eps_minutes: float = 5.0, min_pts: int = 3, key: str = "service") -> DataFrame:
+def _with_neighbour_blocks(df: DataFrame, us: Column, blk_us: int, eps: int) -> DataFrame:
+    """Each row in its own time block, plus context copies in the neighbouring
+    block when it lies within ``eps`` of that block's edge."""
+    b = F.floor(us / F.lit(blk_us))
+    off = us - b * F.lit(blk_us)
+    own = F.struct(b.alias("blk"), F.lit(False).alias("ctx"))
+    prev = F.when(off <= F.lit(eps), F.struct((b - 1).alias("blk"), F.lit(True).alias("ctx")))
+    nxt = F.when(off >= F.lit(blk_us - eps), F.struct((b + 1).alias("blk"), F.lit(True).alias("ctx")))
+    x = df.select("*", F.explode(F.array_compact(F.array(own, prev, nxt))).alias("_c"))
+    return x.select("*", F.col("_c.blk").alias("_blk"), F.col("_c.ctx").alias("_ctx")).drop("_c")
+
+
+def dbscan_time(anomalies: DataFrame, eps_minutes: float = 5.0, min_pts: int = 3, key: str = "service", block_minutes: float = 60.0) -> DataFrame:
     """DBSCAN on time per service. In one dimension, cores within eps of each
     other form runs in time order, so clusters are gaps-and-islands over cores;
     a border point joins the nearest core on either side within eps (the
-    smaller cluster id when both are)."""
+    smaller cluster id when both are).
+
+    Neighbourhoods are counted in time blocks that carry, as context, the
+    neighbouring blocks' rows within eps of their edge, and core runs are
+    sessionised block-wise, so a busy service spreads over many tasks.
+    """
+    from opsight.operators.decision import incident_members
+
     eps = int(eps_minutes * 60_000_000)
-    us = F.unix_micros("ts")
-    near = Window.partitionBy(key).orderBy(us).rangeBetween(-eps, eps)
-    a = anomalies.select("point_id", key, "ts").withColumn("_n", F.count("*").over(near))
-    a = a.withColumn("is_core", F.col("_n") >= min_pts)
+    blk_us = max(int(block_minutes * 60_000_000), 2 * eps)
+    base = anomalies.select("point_id", key, "ts")
+    x = _with_neighbour_blocks(base, F.unix_micros("ts"), blk_us, eps)
+    near = Window.partitionBy(key, "_blk").orderBy(F.unix_micros("ts")).rangeBetween(-eps, eps)
+    counted = x.withColumn("_n", F.count("*").over(near)).filter(~F.col("_ctx")).drop("_blk", "_ctx")
+    a = counted.withColumn("is_core", F.col("_n") >= min_pts).drop("_n")
     cores = a.filter("is_core")
-    w = Window.partitionBy(key).orderBy("ts", "point_id")
-    prev = F.lag(us).over(w)
-    cores = cores.withColumn("_new", (prev.isNull() | (us - prev > F.lit(eps))).cast("int"))
-    cores = cores.withColumn("_c", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cores = cores.withColumn("cluster_id", F.min("point_id").over(Window.partitionBy(key, "_c")))
-    j = a.join(cores.select("point_id", "cluster_id"), "point_id", "left")
+    runs = incident_members(cores, eps_minutes, key, block_minutes)
+    ids = runs.groupBy("incident_id").agg(F.min("point_id").alias("cluster_id"))
+    cores = runs.join(ids, "incident_id").select("point_id", "cluster_id")
+    j = a.join(cores, "point_id", "left")
+    y = _with_neighbour_blocks(j, F.unix_micros("ts"), blk_us, eps)
+    us = F.unix_micros("ts")
+    w = Window.partitionBy(key, "_blk").orderBy("ts", "point_id")
     core_pos = F.when(F.col("is_core"), F.struct(us.alias("t"), F.col("cluster_id").alias("c")))
     before = F.last(core_pos, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     after = F.first(core_pos, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
-    j = j.withColumn("_b", before).withColumn("_a", after)
+    y = y.withColumn("_b", before).withColumn("_a", after).filter(~F.col("_ctx"))
     cb = F.when(us - F.col("_b.t") <= F.lit(eps), F.col("_b.c"))
     ca = F.when(F.col("_a.t") - us <= F.lit(eps), F.col("_a.c"))
     border = F.least(cb, ca)
-    return j.select(
+    return y.select(
         "point_id", key, "ts", "is_core", F.when(F.col("is_core"), F.col("cluster_id")).otherwise(border).alias("cluster_id")
     )
 

@@ -86,8 +86,9 @@ def test_dbscan_matches_brute_force(spark):
     ids = list(rng.permutation(1000)[:60] + 1)
     rows = [(int(i), "s", T0 + dt.timedelta(minutes=float(m))) for i, m in zip(ids, mins)]
     df = spark.createDataFrame(rows, "point_id long, service string, ts timestamp")
-    got = {r.point_id: r.cluster_id for r in ml.dbscan_time(df, 5, 3).collect()}
-    assert got == _brute_dbscan([m * 60 for m in mins], [int(i) for i in ids], 300, 3)
+    expected = _brute_dbscan([m * 60 for m in mins], [int(i) for i in ids], 300, 3)
+    assert {r.point_id: r.cluster_id for r in ml.dbscan_time(df, 5, 3).collect()} == expected
+    assert {r.point_id: r.cluster_id for r in ml.dbscan_time(df, 5, 3, block_minutes=12).collect()} == expected
 
 
 def test_kmeans_laws(spark):
