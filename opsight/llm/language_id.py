@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from opsight.functions.common import hash_unit
 from opsight.llm.bytegrams import profile, support_vector
@@ -25,7 +26,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _profiles(text: pa.Array) -> pa.Array:
     return pa.array([profile(t.as_py()).tobytes() for t in text], pa.binary())
 

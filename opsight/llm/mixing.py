@@ -11,6 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from opsight.llm.corpus import numbered, stored, text_of
 
@@ -19,7 +20,7 @@ from opsight.llm.corpus import numbered, stored, text_of
 STRETCH_BITS = 10
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _words(text: pa.Array) -> pa.Array:
     # Of bytes, split() takes the six ASCII white-space characters.
     return pa.array([len(t.as_py().split()) for t in text], pa.int64())

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from opsight.functions.common import hash_unit
 from opsight.llm.bytegrams import DIMENSIONS, logistic, profile
@@ -25,7 +26,7 @@ _ENDS = (b".", b"!", b"?", b".\"", b":")
 # Measure: from which level it votes bad, if ever, and in which range it votes good.
 LABELLERS = {
     "capitals": (0.3, (0.0, 0.2)),  # share of A-Z among ASCII letters
-    "symbols": (0.03, (0.0, 0.002)),  # share of symbols among bytes
+    "symbols": (0.03, (0.0, 0.015)),  # share of symbols among bytes
     "clutter": (0.15, (0.0, 0.12)),  # share of bytes that are no letter, digit or white space
     "repeats": (0.3, (0.0, 0.05)),  # share of words equal to the word before
     "runs": (1.0, (0.0, 0.0)),  # whether a word stands five times in a row
@@ -58,22 +59,26 @@ def votes(values: np.ndarray) -> list[int]:
 def reconcile(patterns: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.ndarray:
     """Chance that documents with each pattern of votes are good.
 
-    ``patterns``: one row of votes each. Starts from doubt about any pattern with a
-    vote of bad, then alternates between how each labeller votes on good and on bad
-    documents and what the votes say of each pattern, until nothing changes.
+    ``patterns``: one row of votes each. A document is good or has one of as many
+    kinds of fault as there are labellers, since a text full of repeated words looks
+    fine to one that counts capitals. Starts from the kinds that were voted for, then
+    alternates between how each labeller votes on each kind and what the votes say
+    of each pattern, until nothing changes.
     """
-    chance = np.where((patterns == 0).any(axis=1), 0.1, 0.9)
+    bad = patterns == 0
+    faulty = bad.any(axis=1, keepdims=True)
+    kinds = np.where(faulty, 0.9 * bad / np.maximum(bad.sum(axis=1, keepdims=True), 1), 0.1 / patterns.shape[1])
+    share = np.hstack([np.where(faulty, 0.1, 0.9), kinds])
     voted = (patterns[:, :, None] == np.arange(3)).astype(float)
     for _ in range(rounds):
-        log = 0.0
-        for sign, of in ((1, chance), (-1, 1 - chance)):
-            weight = of * counts
-            rates = (np.einsum("p,pvk->vk", weight, voted) + 0.01) / (weight.sum() + 0.03)
-            log = log + sign * (np.log(weight.sum() + 1) + np.einsum("pvk,vk->p", voted, np.log(rates)))
-        last, chance = chance, 1 / (1 + np.exp(-np.clip(log, -30, 30)))
-        if np.abs(last - chance).max() < 1e-9:
+        weight = share * counts[:, None]
+        rates = (np.einsum("pc,pvk->cvk", weight, voted) + 0.01) / (weight.sum(axis=0)[:, None, None] + 0.03)
+        log = np.log(weight.sum(axis=0) + 0.01) + np.einsum("pvk,cvk->pc", voted, np.log(rates))
+        last, share = share, np.exp(log - log.max(axis=1, keepdims=True))
+        share /= share.sum(axis=1, keepdims=True)
+        if np.abs(last - share).max() < 1e-9:
             break
-    return chance
+    return share[:, 0]
 
 
 def features(data: bytes) -> np.ndarray:
@@ -84,12 +89,12 @@ def features(data: bytes) -> np.ndarray:
     return row
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _pattern(text: pa.Array) -> pa.Array:
     return pa.array(["".join(map(str, votes(measures(t.as_py())))) for t in text], pa.string())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _features(text: pa.Array) -> pa.Array:
     return pa.array([features(t.as_py()).tobytes() for t in text], pa.binary())
 
