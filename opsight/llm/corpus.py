@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as stored rows ``(row, doc)``: a unique number and all columns in a struct.
+    """``docs`` as rows ``(row, doc)``: a unique, lasting key and all columns in a struct.
 
-    Rows keep their identity even when ids repeat or are null, and operator
-    columns can't clash with the table's own.
+    Rows keep their identity even when ids repeat or are null, and operator columns
+    can't clash with the table's own. Rows of files are known by file and position;
+    rows from elsewhere are numbered and stored.
     """
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    doc = F.struct("*").alias("doc")
+    try:
+        return docs.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), doc)
+    except AnalysisException:
+        return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "rows")
 
 
 def text_of(col: str | Column) -> Column:

@@ -103,4 +103,5 @@ def mixed(docs: DataFrame, weights: list[float], repeats: int = 3, id_col: str =
     doc = F.col("doc")
     sizes = stored(rows.select("row", doc[id_col].alias("id"), doc[source_col].alias("source"), word_count(doc[text_col]).alias("size")), "sizes")
     taken = queue(sizes, weights, repeats).where("size > 0").select("row", F.explode("times").alias("time"))
-    return rows.join(taken, "row").orderBy("time", "row").select("doc.*")
+    # What is taken grows with the corpus, so it is never broadcast.
+    return rows.join(taken.hint("merge"), "row").orderBy("time", "row").select("doc.*")

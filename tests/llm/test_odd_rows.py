@@ -70,9 +70,12 @@ def test_filters_return_the_columns_of_documents(docs, name):
     assert FILTERS[name](docs.where("doc_id < 0")).count() == 0
 
 
-def test_copies_of_a_row_leave_one(docs):
-    for keep in (exact_dedup.without_duplicates, simhash.without_near_duplicates):
-        assert keep(docs).where("doc_id = 1").count() == 1
+def test_copies_of_a_row_leave_one(spark, docs, tmp_path):
+    docs.write.parquet(f"file://{tmp_path}/docs")
+    for rows in (docs, spark.read.parquet(f"file://{tmp_path}/docs")):
+        for keep in (exact_dedup.without_duplicates, simhash.without_near_duplicates):
+            assert keep(rows).where("doc_id = 1").count() == 1
+            assert keep(rows).where("doc_id in (2, 6, 7)").count() == 3
 
 
 def test_odd_urls(spark):
