@@ -80,15 +80,13 @@ def curate_points(metric_points: DataFrame, catalog: DataFrame, keep: tuple = ()
     environment trimmed and lower-cased, team and group from the catalog, and
     ``dt`` the UTC date of ``ts``. ``keep`` names extra raw columns carried
     from the earliest delivery (such as the ``is_anomaly`` label). With
-    ``metrics``, only those metric names are read: every copy of a sample has
-    the sample's metric name, so the filter can go to the scan before the
-    copies are collapsed.
+    ``metrics``, only points of those metric names are kept. Copies may differ
+    in any column, so they are collapsed first.
     """
     cols = ["point_id", "ts", "service", "instance", "metric_name", "value", "unit", "environment", "received_at", *keep]
-    raw = metric_points.select(*cols)
+    first = first_delivery(metric_points.select(*cols), "point_id", "received_at")
     if metrics:
-        raw = raw.filter(F.col("metric_name").isin(*metrics))
-    first = first_delivery(raw, "point_id", "received_at")
+        first = first.filter(F.col("metric_name").isin(*metrics))
     kept = first.filter(F.col("value").isNotNull() & (F.col("value") >= 0))
     value, unit = convert_units(F.col("metric_name"), F.col("unit"), F.col("value"))
     conv = kept.select(

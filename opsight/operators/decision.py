@@ -24,17 +24,6 @@ def _any(flags: list[str]) -> Column:
     return out
 
 
-def merge_signals(*signals: DataFrame) -> DataFrame:
-    """Align detector outputs ``(point_id, family)`` by point: a family fires once
-    if any of its detectors fired. Returns ``point_id, ml, stat, rule`` booleans."""
-    u = signals[0].select("point_id", "family")
-    for s in signals[1:]:
-        u = u.unionByName(s.select("point_id", "family"))
-    return u.groupBy("point_id").agg(
-        *[F.bool_or(F.col("family") == F.lit(f)).alias(f) for f in ("ml", "stat", "rule")]
-    )
-
-
 def vote(
     frame: DataFrame,
     families: dict | None = None,

@@ -309,13 +309,14 @@ def dbscan_time(anomalies: DataFrame, eps_minutes: float = 5.0, min_pts: int = 3
     )
 
 
-def kmeans_clusters(spark: SparkSession, rows: DataFrame, features: list[str], k: int = 8, seed: int = 42, max_rounds: int = 50) -> DataFrame:
+def kmeans_clusters(spark: SparkSession, rows: DataFrame, features: list[str], k: int = 8, seed: int = 42, max_rounds: int = 1000) -> DataFrame:
     """k-means with exact fixed-point laws: each centroid is the mean of its
     members and each row sits at its nearest centroid (ties to the lower id).
 
     Starts from MLlib's k-means||, then runs Lloyd rounds until no assignment
     changes; an emptied cluster is re-seeded at the row farthest from its
-    centroid. ``k`` shrinks to the number of distinct feature rows.
+    centroid. ``k`` shrinks to the number of distinct feature rows. Raises if
+    assignments still change after ``max_rounds``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -351,9 +352,11 @@ def kmeans_clusters(spark: SparkSession, rows: DataFrame, features: list[str], k
         changed = cur.select("point_id", "cluster")
         if prev is not None and not empty:
             diff = prev.join(changed, "point_id").filter(prev["cluster"] != changed["cluster"]).limit(1).count()
-            if diff == 0 and new == cents:
+            if diff == 0:
                 break
         cents = new
         prev = changed
+    else:
+        raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
     final = assign(data, cents)
     return final.select("point_id", "cluster", F.sqrt(F.element_at("_d", F.col("cluster") + 1)).alias("distance"))

@@ -77,7 +77,7 @@ def rca_context(
         F.col("anomalies"), F.array_join("metrics", ", "),
         F.coalesce(F.array_join("upstream", ", "), F.lit("none")), F.coalesce(F.array_join("downstream", ", "), F.lit("none")),
         F.coalesce(F.concat_ws(" ", F.col("change.kind"), F.col("change.version")), F.lit("none")),
-        F.coalesce(F.array_join(F.slice("log_lines", 1, 3), " | "), F.lit("none")),
+        F.coalesce(F.array_join("log_lines", " | "), F.lit("none")),
     )
     return j.select(
         "incident_id",
@@ -124,7 +124,7 @@ def rca_report(context: DataFrame, reasoner=None) -> DataFrame:
                 F.format_string("%d anomalous points in %s", F.col("anomaly.anomalies"), F.array_join("anomaly.metrics", ", ")),
                 F.when(F.col("change.change_id").isNotNull(), F.concat(F.lit("change "), F.col("change.kind"), F.lit(" "), F.coalesce(F.col("change.version"), F.lit("")))),
             ),
-            F.slice("log_lines", 1, 5),
+            "log_lines",
         )
     )
     rollback = F.when(F.col("change.kind") == "deploy", F.array(F.lit("Roll back the recent deploy"))).otherwise(F.array().cast("array<string>"))

@@ -167,7 +167,6 @@ class Rule:
     """A named detection rule with its actions."""
 
     name: str
-    description: str
     conditions: dict
     actions: dict = field(default_factory=lambda: {"alert": True, "log_event": True})
 
@@ -176,13 +175,11 @@ class Rule:
 DEFAULT_RULES = [
     Rule(
         "High CPU Usage Detection",
-        "Detects if CPU usage exceeds a defined threshold for a sustained period.",
-        {"cpu_usage_threshold": 85, "duration_minutes": 10},
+        {"cpu_above": 85, "for_minutes": 10},
     ),
     Rule(
         "Unauthorized Access Attempt",
-        "Detects unauthorized access attempts.",
-        {"failed_attempts_threshold": 5, "time_window_minutes": 10},
+        {"failed_logins_above": 5, "within_minutes": 10},
     ),
 ]
 
@@ -196,9 +193,9 @@ def evaluate_rules(points: DataFrame, logs: DataFrame, rules=None) -> DataFrame:
     for rule in rules:
         c = rule.conditions
         acts = [F.lit(bool(rule.actions.get("alert", False))).alias("alert"), F.lit(bool(rule.actions.get("log_event", False))).alias("log_event")]
-        if "cpu_usage_threshold" in c:
+        if "cpu_above" in c:
             cpu = points.filter(F.col("metric_name") == "cpu_usage")
-            fired = sustained(cpu, c["cpu_usage_threshold"], c["duration_minutes"], None)
+            fired = sustained(cpu, c["cpu_above"], c["for_minutes"], None)
             part = fired.select(
                 F.lit(rule.name).alias("rule_name"),
                 "service",
@@ -208,8 +205,8 @@ def evaluate_rules(points: DataFrame, logs: DataFrame, rules=None) -> DataFrame:
                 ((F.unix_micros("fired_at") - F.unix_micros("run_start")) / F.lit(float(MINUTE_US))).alias("observed"),
                 *acts,
             )
-        elif "failed_attempts_threshold" in c:
-            fired = failed_attempts(login_failures(logs), "user_id", c["time_window_minutes"], c["failed_attempts_threshold"])
+        elif "failed_logins_above" in c:
+            fired = failed_attempts(login_failures(logs), "user_id", c["within_minutes"], c["failed_logins_above"])
             part = fired.select(
                 F.lit(rule.name).alias("rule_name"),
                 "service",

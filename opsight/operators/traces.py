@@ -28,15 +28,15 @@ def ordered_edges(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("service").alias("caller"), F.posexplode(F.array_distinct("depends_on")).alias("pos", "callee"))
 
 
-def call_paths(edges: DataFrame, root: str, max_depth: int = 32) -> DataFrame:
+def call_paths(edges: DataFrame, root: str) -> DataFrame:
     """Every call path from ``root`` as ``(path, order)`` arrays; a path that
     reaches a service already on it ends there. Frontier joins on the (small)
-    service graph, at most ``max_depth`` rounds."""
+    service graph, until none grows."""
     spark = edges.sparkSession
     frontier = spark.createDataFrame([([root], [])], "path array<string>, order array<int>")
     paths = frontier
     e = F.broadcast(edges)
-    for _ in range(max_depth):
+    while True:
         grow = frontier.filter(
             F.size(F.array_distinct("path")) == F.size("path")
         ).join(e, F.element_at("path", -1) == F.col("caller")).select(

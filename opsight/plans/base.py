@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import curation, decision, detection
+from opsight.session import scratch_path
 from opsight.sources.tables import read
 
 INCIDENT_GAP_MINUTES = 10.0
 
 
 def points(spark: SparkSession, root: str, metrics: tuple | None = None) -> DataFrame:
-    """Canonical metric points, optionally of some metrics only (read at the scan)."""
+    """Canonical metric points, optionally of some metrics only."""
     return curation.curate_points(read(spark, root, "metric_points"), read(spark, root, "service_catalog"), metrics=metrics)
 
 
@@ -47,8 +48,10 @@ def confirmed(spark: SparkSession, root: str, families=None, fr: DataFrame | Non
 def incidents(spark: SparkSession, root: str, families=None) -> DataFrame:
     """Incidents of the confirmed anomalies, split by quiet gaps over 10 minutes.
 
-    Incidents are a small aggregate that response jobs read several times
-    (routing, suppression, enrichment, ranking), so the frame is kept after
-    its first computation instead of re-running detection for every branch.
+    Response jobs read incidents several times (routing, suppression, enrichment,
+    ranking), so they are detected once per call and written to the shared
+    checkpoint folder; each call sees the lake as it is then.
     """
-    return decision.group_incidents(confirmed(spark, root, families=families), INCIDENT_GAP_MINUTES).persist()
+    found, path = decision.group_incidents(confirmed(spark, root, families=families), INCIDENT_GAP_MINUTES), scratch_path(spark, "incidents")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)

@@ -7,6 +7,8 @@ a cluster is a shared file system visible to every executor.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +43,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    Read from ``spark.checkpoint.dir``; raises when the session names none, since
-    a machine-local folder would be lost with its executor.
+    Read from ``spark.checkpoint.dir``. Where the session names none, a local session
+    gets a temporary folder; on a cluster this raises, since a machine-local folder
+    would be lost with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="opsight-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"

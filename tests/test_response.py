@@ -10,14 +10,8 @@ from opsight.operators import alerting, topology
 
 T0 = dt.datetime(2026, 3, 1)
 
-# A four-service graph: payment calls auth and inventory, both call user.
-CATALOG_ROWS = [
-    ("payment-service", ["auth-service", "inventory-service"]),
-    ("auth-service", ["user-service"]),
-    ("inventory-service", ["user-service"]),
-    ("user-service", []),
-    ("notify-hub", []),
-]
+# Two entry points share one service, which has a store; one service stands alone.
+CATALOG_ROWS = [("web", ["api"]), ("batch", ["api"]), ("api", ["store"]), ("store", []), ("lone", [])]
 
 
 def _catalog(spark):
@@ -26,28 +20,22 @@ def _catalog(spark):
 
 def test_nodes_keep_leaves_and_isolated(spark):
     nodes = {r.service: r for r in topology.topology_nodes(_catalog(spark)).collect()}
-    assert nodes["user-service"].callers == ["auth-service", "inventory-service"] and nodes["user-service"].is_leaf
-    assert nodes["notify-hub"].is_isolated and not nodes["payment-service"].is_leaf
+    assert nodes["api"].callers == ["batch", "web"] and not nodes["api"].is_leaf
+    assert nodes["store"].is_leaf and nodes["lone"].is_isolated
 
 
 def test_blast_radius_two_hops(spark):
     reach = topology.reachability(topology.topology_edges(_catalog(spark)), 2)
-    inc = spark.createDataFrame([("i1", "auth-service")], "incident_id string, service string")
+    inc = spark.createDataFrame([("i1", "api")], "incident_id string, service string")
     got = sorted((r.direction, r.service, r.distance) for r in topology.blast_radius(inc, reach).collect())
-    assert got == [("downstream", "user-service", 1), ("upstream", "payment-service", 1)]
+    assert got == [("downstream", "store", 1), ("upstream", "batch", 1), ("upstream", "web", 1)]
 
 
 def test_health_states(spark):
     reach = topology.reachability(topology.topology_edges(_catalog(spark)), 2)
-    inc = spark.createDataFrame([("i1", "auth-service", T0, T0)], "incident_id string, service string, started_at timestamp, ended_at timestamp")
+    inc = spark.createDataFrame([("i1", "api", T0, T0)], "incident_id string, service string, started_at timestamp, ended_at timestamp")
     st = {r.service: r.state for r in topology.service_health(inc, reach, _catalog(spark)).collect()}
-    assert st == {
-        "auth-service": "critical",
-        "payment-service": "warning",
-        "user-service": "degraded",
-        "inventory-service": "healthy",
-        "notify-hub": "healthy",
-    }
+    assert st == {"api": "critical", "web": "warning", "batch": "warning", "store": "degraded", "lone": "healthy"}
 
 
 def test_routing_row_counts(spark):
