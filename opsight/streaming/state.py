@@ -9,8 +9,9 @@ job is idempotent without any external lock.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class BatchState:
@@ -25,13 +26,18 @@ class BatchState:
         return f"{self.root}/{self.name}/batch={batch_id}"
 
     def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """State as left by batch ``batch_id`` (empty before the first batch)."""
+        """State as left by batch ``batch_id``: empty before the first batch, and an
+        error if a later batch finds none, since going on without it would lose data."""
         if batch_id < 0:
             return spark.createDataFrame([], self.schema)
-        try:
-            return spark.read.schema(self.schema).parquet(self.path(batch_id))
-        except AnalysisException:
+        return spark.read.schema(self.schema).parquet(self.path(batch_id))
+
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What all batches before ``batch_id`` wrote."""
+        if batch_id <= 0:
             return spark.createDataFrame([], self.schema)
+        written = spark.read.schema(f"{self.schema}, batch bigint").parquet(f"{self.root}/{self.name}")
+        return written.filter(F.col("batch") < batch_id).drop("batch")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
