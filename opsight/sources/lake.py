@@ -2,8 +2,9 @@
 
 Writes partition by the columns queries filter on, so readers prune folders
 (a ``dt`` predicate beside each time range, ``service`` beside each service).
-Rows are repartitioned by the partition columns first, so each partition
-folder is written by few tasks and holds few, large files.
+Rows are rebalanced by the partition columns first, so each partition folder
+holds few, large files, and a folder with very many rows is still shared out
+among several tasks.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 from opsight.functions.time import utc_date
 
 
+def _gathered(df: DataFrame, columns: tuple) -> DataFrame:
+    return df.hint("rebalance", *map(F.col, columns))
+
+
 def write_curated(points: DataFrame, path: str, partitions: tuple = ("dt", "service")) -> None:
     """Compressed Parquet partitioned by date and service; only the partitions
     present in ``points`` are replaced (dynamic partition overwrite)."""
     spark = points.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
-        points.repartition(*partitions)
+        _gathered(points, partitions)
         .write.mode("overwrite")
         .option("compression", "zstd")
         .partitionBy(*partitions)
@@ -44,18 +49,19 @@ def land_raw(events: DataFrame, path: str, ts: str = "event_ts", kind: str = "ty
     out = events.withColumn("year", F.year(d)).withColumn("month", F.month(d)).withColumn("day", F.dayofmonth(d)).withColumn(
         "hour", (F.floor(us / F.lit(3_600_000_000)) % 24).cast("int")
     )
-    parts = [kind, "year", "month", "day", "hour"]
-    out.repartition(*parts).write.mode("append").partitionBy(*parts).json(path)
+    parts = (kind, "year", "month", "day", "hour")
+    _gathered(out, parts).write.mode("append").partitionBy(*parts).json(path)
 
 
 def write_results(df: DataFrame, path: str, ts: str) -> None:
     """Result rows (anomalies, reports, feedback, graph snapshots) as JSON
-    partitioned by the UTC year, month and day of ``ts``; nulls are kept."""
+    partitioned by the UTC year, month and day of ``ts``; nulls are kept. The days
+    in ``df`` are replaced, so a repeated run leaves each result once."""
     d = utc_date(F.col(ts))
     out = df.withColumn("year", F.year(d)).withColumn("month", F.month(d)).withColumn("day", F.dayofmonth(d))
-    out.repartition("year", "month", "day").write.mode("append").option("ignoreNullFields", "false").partitionBy(
-        "year", "month", "day"
-    ).json(path)
+    days = ("year", "month", "day")
+    writer = _gathered(out, days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("ignoreNullFields", "false").partitionBy(*days).json(path)
 
 
 def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
