@@ -1,4 +1,4 @@
-"""Column helpers: stable hash draws, severity order, checked broadcasts."""
+"""Column helpers: stable hash draws, severity order, latest rows."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Severity grades from mildest to worst.
 SEVERITIES = ["low", "medium", "high", "critical"]
 
-# Largest dimension table that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def hash_unit(*parts) -> Column:
     """A uniform draw in [0, 1) from the first 8 hex digits of an MD5 digest.
@@ -43,18 +40,6 @@ def severity_name(rank_col) -> Column:
     return expr
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged, so the join falls back to a shuffle join that AQE may still
-    convert at runtime.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def micros(col) -> Column:
     """Microseconds since the epoch of a timestamp column."""
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)

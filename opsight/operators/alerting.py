@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import severity_rank, small
-from opsight.functions.time import utc_date, utc_floor, utc_iso
+from opsight.functions.common import severity_rank
+from opsight.functions.time import utc_date, utc_floor, utc_hour_of_day, utc_iso
+from opsight.operators.joins import interval_join
 from opsight.operators.quantiles import exact_percentiles
 
 # Channels per severity: critical pages and posts to the critical channel; high
@@ -32,14 +33,14 @@ def routes_table(spark: SparkSession, routes=None) -> DataFrame:
 
 def route_alerts(incidents: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per incident and channel of its severity; ``log_only`` for the log channel."""
-    j = incidents.join(small(routes), "severity")
+    j = incidents.join(routes, "severity")
     return j.select("incident_id", "service", "severity", "channel", (F.col("channel") == "log").alias("log_only"))
 
 
 def oncall(incidents: DataFrame, shifts: DataFrame) -> DataFrame:
     """The person on call for the incident's service at its start: an override
     beats a primary, then the latest start, then the larger shift id."""
-    sh = small(shifts.select(F.col("service").alias("_svc"), "person", "role", "starts", "ends", "shift_id"))
+    sh = shifts.select(F.col("service").alias("_svc"), "person", "role", "starts", "ends", "shift_id")
     cond = (F.col("_svc") == F.col("service")) & (F.col("starts") <= F.col("started_at")) & (F.col("started_at") < F.col("ends"))
     j = incidents.select("incident_id", "service", "started_at").join(sh, cond, "left")
     pick = F.max(
@@ -69,7 +70,7 @@ def enrich_alerts(incidents: DataFrame, shifts: DataFrame, runbooks: DataFrame,
     base = incidents.select("incident_id", "service")
     return (
         base.join(oncall(incidents, shifts), "incident_id", "left")
-        .join(small(rb), "service", "left")
+        .join(rb, "service", "left")
         .join(top, "incident_id", "left")
         .select("incident_id", "service", "oncall", "runbook_url", "top_cause")
     )
@@ -97,6 +98,49 @@ def suppress_alerts(incidents: DataFrame, quiet_minutes: float = 30.0) -> DataFr
     return m.select("incident_id", "service", "session_start", (reason != "repeat").alias("kept"), reason.alias("reason"))
 
 
+def acknowledged_spans(past: DataFrame, actions: DataFrame, hours: float = 4.0) -> DataFrame:
+    """``(ack_service, lo, hi)``: when a service's trouble counts as being looked after.
+
+    Each acknowledgement of an incident that isn't resolved holds for ``hours``, or
+    until the incident is resolved or reopened.
+    """
+    a = actions.dropDuplicates(["action_id"]).filter(F.col("action").isin("acknowledged", "resolved", "reopened"))
+    w = Window.partitionBy("incident_id").orderBy("ts", "action_id")
+    turn = F.col("action") != "acknowledged"
+    before = F.last(F.when(turn, F.col("action")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first(F.when(turn, F.col("ts")), ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    spans = a.withColumns({"_before": before, "_after": F.unix_micros(after)}).filter(~turn & F.coalesce(F.col("_before") != "resolved", F.lit(True)))
+    end = F.least(F.unix_micros("ts") + F.lit(int(hours * 3_600_000_000)), F.col("_after") - 1)
+    spans = spans.select("incident_id", F.col("ts").alias("lo"), F.timestamp_micros(end).alias("hi")).filter("lo <= hi")
+    return spans.join(past.select("incident_id", F.col("service").alias("ack_service")), "incident_id").drop("incident_id")
+
+
+def route_by_policy(incidents: DataFrame, catalog: DataFrame, acknowledged: DataFrame, zone_hours: int = 7) -> DataFrame:
+    """One row per incident and channel, by severity, kind of trouble, owning team and
+    office hours (Monday to Friday, 8 to 17 o'clock, ``zone_hours`` ahead of UTC).
+
+    Incidents that start within one of the service's :func:`acknowledged_spans` are
+    silenced: they are only logged.
+    """
+    inc = incidents.select("incident_id", "service", "severity", "started_at", "metrics")
+    known = interval_join(
+        inc.select("incident_id", "service", "started_at"), acknowledged, "started_at", F.col("lo"), F.col("hi"), keys=[("service", "ack_service")]
+    ).select("incident_id", F.lit(True).alias("_known")).distinct()
+    j = inc.join(known, "incident_id", "left").join(catalog.select("service", "team"), "service", "left")
+    local = F.timestamp_micros(F.unix_micros("started_at") + F.lit(zone_hours * 3_600_000_000))
+    office = (F.weekday(utc_date(local)) < 5) & utc_hour_of_day(local).between(8, 16)
+    kind = F.when(F.array_contains("metrics", "error_count"), "failure").when(F.array_contains("metrics", "latency_p95"), "latency").otherwise("load")
+    chat, ticket = F.concat(F.lit("chat:"), F.coalesce("team", F.lit("unowned"))), F.concat(F.lit("ticket:"), kind)
+    pager, silenced = F.lit("pager"), F.coalesce("_known", F.lit(False))
+    channels = (
+        F.when(silenced | (F.col("severity") == "low"), F.array(F.lit("log")))
+        .when(F.col("severity") == "critical", F.array(pager, chat))
+        .when(F.col("severity") == "high", F.array_compact(F.array(chat, ticket, F.when(~office, pager))))
+        .when(F.col("severity") == "medium", F.array(F.when(office, chat).otherwise(ticket)))
+    )
+    return j.select("incident_id", "service", "severity", F.explode(channels).alias("channel"), silenced.alias("silenced"))
+
+
 def throttle(routed: DataFrame, per_seconds: int = 1) -> DataFrame:
     """Per channel and send second, the top alert (severity, then start, then id)
     is sent; the rest fold into one digest row with their count."""
@@ -209,7 +253,7 @@ def alert_state(incidents: DataFrame, actions: DataFrame) -> DataFrame:
 def service_overview(points: DataFrame, confirmed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hourly dashboard rows per service: CPU and latency summaries, confirmed
     anomalies, the same hour a day earlier and latency objective compliance."""
-    slo = small(catalog.select("service", "slo_latency_ms"))
+    slo = catalog.select("service", "slo_latency_ms")
     p = points.select("service", "metric_name", "value", utc_floor("ts", 3600).alias("hour")).join(slo, "service", "left")
     lat = F.when(F.col("metric_name") == "latency_p95", F.col("value"))
     p95 = exact_percentiles(p.withColumn("_lat", lat), ["service", "hour"], "_lat", [0.95]).withColumnRenamed("p_0", "p95_latency")

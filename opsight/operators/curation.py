@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 from opsight.functions.time import utc_date, utc_floor
 
 SERIES = ["service", "instance", "metric_name"]
@@ -101,7 +100,7 @@ def curate_points(metric_points: DataFrame, catalog: DataFrame, keep: tuple = ()
         "received_at",
         *keep,
     ).filter(F.col("unit").isNotNull())
-    dims = small(catalog.select("service", "team", "service_group"))
+    dims = catalog.select("service", "team", "service_group")
     out = conv.join(dims, "service", "left").withColumn("dt", utc_date("ts"))
     return out.select(*POINT_COLUMNS, *keep)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 from opsight.operators.curation import SERIES
 
 POINT_OUT = ["point_id", "ts", "service", "instance", "metric_name", "value"]
@@ -119,7 +118,7 @@ def rate_of_change(baselined: DataFrame, pct: float = 0.5) -> DataFrame:
 def with_limit(points: DataFrame, catalog: DataFrame, cpu_limit: float = 90.0) -> DataFrame:
     """Attach ``limit_value``: ``cpu_limit`` for CPU, the service's latency objective
     for latency, null otherwise (services outside the catalog have no latency limit)."""
-    slo = small(catalog.select("service", F.col("slo_latency_ms").alias("_slo")))
+    slo = catalog.select("service", F.col("slo_latency_ms").alias("_slo"))
     joined = points.join(slo, "service", "left")
     lim = F.when(F.col("metric_name") == "cpu_usage", F.lit(float(cpu_limit))).when(
         F.col("metric_name") == "latency_p95", F.col("_slo")

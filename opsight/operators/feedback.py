@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import hash_unit, small
+from opsight.functions.common import hash_unit
 from opsight.functions.time import utc_hour_of_day, utc_week_start
 from opsight.operators.joins import interval_join
 
@@ -77,8 +77,9 @@ def detection_quality(past: DataFrame, latest_fb: DataFrame) -> DataFrame:
     return rates.join(top, "week", "left").select("week", "reviewed", "fp_rate", "rc_accuracy", "remedy_rate", "top_fp_service")
 
 
-def response_times(past: DataFrame, states: DataFrame) -> DataFrame:
-    """Weekly mean minutes to detect (start to open), acknowledge and resolve."""
+def response_times(past: DataFrame, states: DataFrame, by_week: bool = True) -> DataFrame:
+    """Mean minutes to detect (start to open), acknowledge and resolve, per week or
+    over all incidents at once."""
     j = past.select("incident_id", "started_at", "opened_at").join(
         states.select("incident_id", "acknowledged_at", "resolved_at"), "incident_id", "left"
     )
@@ -86,7 +87,7 @@ def response_times(past: DataFrame, states: DataFrame) -> DataFrame:
     def mins(later, earlier):
         return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
 
-    return j.groupBy(utc_week_start("opened_at").alias("week")).agg(
+    return j.groupBy(*[utc_week_start("opened_at").alias("week")] * by_week).agg(
         F.count("*").alias("incidents"),
         F.avg(mins("opened_at", "started_at")).alias("mttd_min"),
         F.avg(mins("acknowledged_at", "opened_at")).alias("mtta_min"),
@@ -159,7 +160,10 @@ def tune_weights(families: DataFrame, spark: SparkSession, min_methods: int = 2,
     )
     p, r, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
     s = float(step_units)
+    # Squared distance in whole grid steps, so equal distances compare equal.
+    away = sum((F.col(u) - F.lit(round(d * step_units))) ** 2 for u, d in zip(("u_ml", "u_stat", "u_rule"), default))
     out = agg.select(
+        F.round(away).cast("int").alias("_away"),
         F.round(F.col("u_ml") / s, 2).alias("w_ml"),
         F.round(F.col("u_stat") / s, 2).alias("w_stat"),
         F.round(F.col("u_rule") / s, 2).alias("w_rule"),
@@ -167,11 +171,8 @@ def tune_weights(families: DataFrame, spark: SparkSession, min_methods: int = 2,
         r.alias("recall"),
         f1.alias("f1"),
     )
-    dist = F.sqrt(
-        F.pow(F.col("w_ml") - default[0], 2) + F.pow(F.col("w_stat") - default[1], 2) + F.pow(F.col("w_rule") - default[2], 2)
-    )
-    w = Window.orderBy(F.col("f1").desc_nulls_last(), dist.asc(), F.col("w_ml").desc(), F.col("w_stat").desc())
-    return out.withColumn("chosen", F.row_number().over(w) == 1)
+    w = Window.orderBy(F.col("f1").desc_nulls_last(), F.col("_away"), F.col("w_ml").desc(), F.col("w_stat").desc())
+    return out.withColumn("chosen", F.row_number().over(w) == 1).drop("_away")
 
 
 def detector_scores(flags: DataFrame, detectors: list[str]) -> DataFrame:
@@ -207,16 +208,12 @@ def compare_models(flags: DataFrame, current: str, candidate: str, share: float
     """Precision, recall and F1 of two detectors on a stable MD5 sample of points,
     with a promote or rollback recommendation."""
     s = flags.filter(hash_unit(F.col("point_id").cast("string")) < F.lit(share))
-    rows = None
+    counts = []
     for version, col in (("current", current), ("candidate", candidate)):
         f = F.coalesce(F.col(col), F.lit(False))
-        part = s.agg(
-            F.count("*").alias("sample_points"),
-            F.count_if(f & F.col("label")).cast("double").alias("tp"),
-            F.count_if(f & ~F.col("label")).cast("double").alias("fp"),
-            F.count_if(~f & F.col("label")).cast("double").alias("fn"),
-        ).withColumn("version", F.lit(version))
-        rows = part if rows is None else rows.unionByName(part)
+        hits = [(f & F.col("label"), "tp"), (f & ~F.col("label"), "fp"), (~f & F.col("label"), "fn")]
+        counts.append(F.struct(F.lit(version).alias("version"), F.count("*").alias("sample_points"), *[F.count_if(c).cast("double").alias(n) for c, n in hits]))
+    rows = s.agg(F.array(*counts).alias("_v")).select(F.inline("_v"))
     p, r, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
     out = rows.select("version", "sample_points", p.alias("precision"), r.alias("recall"), f1.alias("f1"))
     w = Window.partitionBy(F.lit(1))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 
 DIM = 768
 
@@ -126,7 +125,7 @@ def chunk(texts: DataFrame, max_words: int = 200) -> DataFrame:
 def doc_metadata(latest: DataFrame, catalog: DataFrame) -> DataFrame:
     """Title, URL, author, update time, sorted labels, services mentioned
     (case-insensitive, in title or body) and linked page numbers."""
-    svc = small(catalog.select(F.col("service").alias("_svc")))
+    svc = catalog.select(F.col("service").alias("_svc"))
     hay = F.lower(F.concat_ws("\n", F.col("title"), F.col("body")))
     mentions = latest.select("page_id", hay.alias("_hay")).join(svc, F.contains(F.col("_hay"), F.lower(F.col("_svc"))))
     services = mentions.groupBy("page_id").agg(F.array_sort(F.collect_set("_svc")).alias("services"))

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 from opsight.functions.time import utc_floor
 from opsight.operators.joins import interval_join
 
@@ -87,7 +86,7 @@ def rank_causes(
     own = inc.select(
         "incident_id", "service", F.col("incident_id").alias("cause_incident_id"), F.col("started_at").alias("j_start"), F.lit(0).alias("distance")
     )
-    down = small(reach.filter(F.col("direction") == "downstream"))
+    down = reach.filter(F.col("direction") == "downstream")
     targets = inc.join(down, "service").select(
         "incident_id", "started_at", "ended_at", F.col("target").alias("t_service"), "distance"
     )
@@ -221,12 +220,12 @@ def impact(incidents: DataFrame, reach: DataFrame, logs: DataFrame, catalog: Dat
     """Requests, failures and distinct failing users of each incident across
     its service and upstream callers within reach, during the incident."""
     inc = incidents.select("incident_id", "service", "started_at", "ended_at")
-    up = small(reach.filter(F.col("direction") == "upstream").select("service", F.col("target").alias("affected")))
+    up = reach.filter(F.col("direction") == "upstream").select("service", F.col("target").alias("affected"))
     affected = inc.select("incident_id", "service", "started_at", "ended_at", F.col("service").alias("affected")).unionByName(
         inc.join(up, "service").select("incident_id", "service", "started_at", "ended_at", "affected")
     )
     services = affected.groupBy("incident_id").agg(F.array_sort(F.collect_set("affected")).alias("services"))
-    slo = small(catalog.select(F.col("service").alias("log_service"), "slo_latency_ms"))
+    slo = catalog.select(F.col("service").alias("log_service"), "slo_latency_ms")
     lg = logs.select("log_id", F.col("ts").alias("log_ts"), F.col("service").alias("log_service"), "status", "latency_ms", "user_id").join(
         slo, "log_service", "left"
     )

@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 from opsight.functions.time import utc_floor
 from opsight.operators.curation import SERIES
+from opsight.operators.decision import incident_members
+from opsight.operators.joins import interval_join
 
 MINUTE_US = 60_000_000
 
@@ -94,19 +95,14 @@ def login_failures(logs: DataFrame, path: str = "/auth/login", status: int = 401
 
 def bursts(firings: DataFrame, key: str = "user_id", gap_minutes: float = 10.0) -> DataFrame:
     """Merge a key's firing rows into bursts while each is at most ``gap_minutes``
-    after the previous one."""
-    w = Window.partitionBy(key).orderBy("ts", "log_id")
-    prev = F.lag(F.unix_micros("ts")).over(w)
-    new = F.when(prev.isNull() | (F.unix_micros("ts") - prev > F.lit(int(gap_minutes * MINUTE_US))), 1).otherwise(0)
-    marked = firings.withColumn("_new", new).withColumn(
-        "_b", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return marked.groupBy(key, "_b").agg(
+    after the previous one. A busy key is split into time blocks, as for incidents."""
+    members = incident_members(firings.withColumn("point_id", F.col("log_id")), gap_minutes, key)
+    return members.groupBy(key, "incident_id").agg(
         F.min("ts").alias("first_fired_at"),
         F.max("ts").alias("last_fired_at"),
         F.count("*").alias("firings"),
         F.max("count").alias("max_count"),
-    ).drop("_b")
+    ).drop("incident_id")
 
 
 def composite(points: DataFrame, catalog: DataFrame, cpu_limit: float = 85.0) -> DataFrame:
@@ -117,7 +113,7 @@ def composite(points: DataFrame, catalog: DataFrame, cpu_limit: float = 85.0) ->
         F.avg(F.when(F.col("metric_name") == "cpu_usage", F.col("value"))).alias("avg_cpu"),
         F.avg(F.when(F.col("metric_name") == "latency_p95", F.col("value"))).alias("avg_latency"),
     )
-    slo = small(catalog.select("service", "slo_latency_ms"))
+    slo = catalog.select("service", "slo_latency_ms")
     j = per.join(slo, "service")
     return j.filter(
         (F.col("avg_cpu") > F.lit(float(cpu_limit))) & (F.col("avg_latency") > F.col("slo_latency_ms"))
@@ -136,21 +132,14 @@ def error_rate(logs: DataFrame, every_seconds: int = 300, limit: float = 0.05) -
 def apply_calendar(breaches: DataFrame, calendar: DataFrame) -> DataFrame:
     """Tag each breach with the covering business event of largest limit factor
     and re-test it against the scaled limit."""
-    cal = small(calendar.select("event_id", "name", "starts", "ends", "services", "limit_factor"))
-    b = breaches.alias("b")
-    cond = (
-        (F.col("c.starts") <= F.col("b.ts"))
-        & (F.col("b.ts") < F.col("c.ends"))
-        & (F.col("c.services").isNull() | F.array_contains(F.col("c.services"), F.col("b.service")))
-    )
-    j = b.join(cal.alias("c"), cond, "left")
-    best = F.max(
-        F.when(
-            F.col("c.event_id").isNotNull(),
-            F.struct(F.col("c.limit_factor").alias("f"), (-F.col("c.event_id")).alias("neg_id"), F.col("c.name").alias("name")),
-        )
+    cal = calendar.select("event_id", "name", "starts", "ends", "services", "limit_factor")
+    hits = interval_join(
+        breaches.select("point_id", "service", "ts"), cal, "ts", F.col("starts"), F.col("ends"), bucket_minutes=1440.0, hi_inclusive=False
+    ).filter(F.col("services").isNull() | F.array_contains("services", F.col("service")))
+    best = hits.groupBy("point_id").agg(
+        F.max(F.struct(F.col("limit_factor").alias("f"), (-F.col("event_id")).alias("neg_id"), F.col("name").alias("name"))).alias("_ev")
     )
-    g = j.groupBy("b.point_id", "b.service", "b.ts", "b.value", "b.limit_value").agg(best.alias("_ev"))
+    g = breaches.select("point_id", "service", "ts", "value", "limit_value").join(best, "point_id", "left")
     scaled = F.when(F.col("_ev").isNotNull(), F.col("limit_value") * F.col("_ev.f")).otherwise(F.col("limit_value"))
     return g.select(
         "point_id",

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.functions.common import small
 from opsight.functions.time import utc_floor
 from opsight.operators.joins import interval_join
 
@@ -55,7 +54,6 @@ def reachability(edges: DataFrame, hops: int = 2) -> DataFrame:
     up = edges.select(F.col("callee").alias("src"), F.col("caller").alias("dst"))
     out = None
     for direction, step in (("downstream", down), ("upstream", up)):
-        step = small(step)
         frontier = step.select("src", "dst", F.lit(1).alias("distance"))
         reached = frontier
         for d in range(2, hops + 1):
@@ -90,14 +88,14 @@ def service_map(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("ts").alias("last_seen"),
     )
     declared = topology_edges(catalog).withColumn("declared", F.lit(True))
-    return g.join(small(declared), ["caller", "callee"], "left").withColumn(
+    return g.join(declared, ["caller", "callee"], "left").withColumn(
         "declared", F.coalesce("declared", F.lit(False))
     )
 
 
 def blast_radius(incidents: DataFrame, reach: DataFrame) -> DataFrame:
     """Services within the reach of each incident's service, both directions."""
-    return incidents.select("incident_id", "service").join(small(reach), "service").select(
+    return incidents.select("incident_id", "service").join(reach, "service").select(
         "incident_id", "direction", F.col("target").alias("service"), F.col("distance").cast("int").alias("distance")
     )
 
@@ -121,7 +119,7 @@ def service_health(incidents: DataFrame, reach: DataFrame, catalog: DataFrame) -
     downstream, else healthy; the worst state wins."""
     act = active_hours(incidents).select("hour", "service").distinct()
     failing = act.select("hour", "service", F.lit(3).alias("_rank"))
-    near = act.join(small(reach), "service").select(
+    near = act.join(reach, "service").select(
         "hour",
         F.col("target").alias("service"),
         F.when(F.col("direction") == "upstream", 2).otherwise(1).alias("_rank"),
@@ -129,7 +127,7 @@ def service_health(incidents: DataFrame, reach: DataFrame, catalog: DataFrame) -
     ranks = failing.unionByName(near).groupBy("hour", "service").agg(F.max("_rank").alias("_rank"))
     # Every catalog service is listed in every active hour: the (bounded)
     # catalog is exploded into each hour row.
-    services = [r["service"] for r in small(catalog.select("service")).collect()]
+    services = [r["service"] for r in catalog.select("service").collect()]
     grid = act.select("hour").distinct().select("hour", F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
     j = grid.join(ranks, ["hour", "service"], "left")
     r = F.coalesce("_rank", F.lit(0))
@@ -143,7 +141,7 @@ def cascades(incidents: DataFrame, edges: DataFrame, within_minutes: float = 10.
     cause = incidents.select(
         F.col("incident_id").alias("cause_incident_id"), F.col("service").alias("cause_service"), F.col("started_at").alias("cause_start")
     )
-    callers = cause.join(small(edges), cause["cause_service"] == edges["callee"]).select(
+    callers = cause.join(edges, cause["cause_service"] == edges["callee"]).select(
         "cause_incident_id", "cause_service", "cause_start", F.col("caller").alias("effect_service")
     )
     effect = incidents.select(

@@ -21,6 +21,14 @@ RANGES = {
     "cpu": ((20.0, 70.0), (80.0, 100.0)),
     "memory": ((30.0, 75.0), (85.0, 100.0)),
 }
+# HTTP statuses and message texts that a span of each level draws from.
+STATUSES = {"INFO": [200, 201, 204], "WARN": [429, 408], "ERROR": [500, 502, 503]}
+MESSAGES = {
+    "INFO": ["Request served", "Response sent from cache", "Record stored"],
+    "WARN": ["Caller is over its quota", "Reply took longer than planned"],
+    "ERROR": ["Call to a dependency failed", "Request aborted by an internal fault"],
+}
+THROUGHPUT = (50, 200)
 
 
 def ordered_edges(catalog: DataFrame) -> DataFrame:
@@ -69,9 +77,20 @@ def _uniform(u, lo_hi) -> F.Column:
     return F.round(F.lit(lo) + F.lit(hi - lo) * u, 2)
 
 
-def expand_traces(requests: DataFrame, spans: list[tuple], seed: int = 42, ratio: float = 0.07) -> DataFrame:
+def endpoints(logs: DataFrame) -> DataFrame:
+    """``(service, paths)``: the request paths that logs have for each service, sorted."""
+    return logs.groupBy("service").agg(F.array_sort(F.collect_set("path")).alias("paths"))
+
+
+def _pick(options: F.Column, u: F.Column) -> F.Column:
+    """The element of an array that a draw in [0, 1) falls on; null if there is none."""
+    return F.get(options, F.floor(u * F.size(options)).cast("int"))
+
+
+def expand_traces(requests: DataFrame, spans: list[tuple], paths: DataFrame, seed: int = 42, ratio: float = 0.07) -> DataFrame:
     """One row per request and span: the span tree is a bounded list (one entry
-    per call path of the service graph) exploded into every request."""
+    per call path of the service graph) exploded into every request. ``paths`` has
+    the :func:`endpoints` that a span of each service may call."""
     tree = F.array(
         *[
             F.struct(
@@ -96,9 +115,21 @@ def expand_traces(requests: DataFrame, spans: list[tuple], seed: int = 42, ratio
     for name, (normal, flagged) in RANGES.items():
         u = hash_unit(F.lit(seed), F.col("request_id"), F.col("span_no"), F.lit(name))
         fields[name] = F.when(F.col("is_anomaly"), _uniform(u, flagged)).otherwise(_uniform(u, normal))
-    return x.select(
-        "request_id", "span_no", "parent_span_no", "service", "depth", "is_anomaly", level.alias("level"),
+
+    def draw(purpose: str) -> F.Column:
+        return hash_unit(F.lit(seed), F.col("request_id"), F.col("span_no"), F.lit(purpose))
+
+    def by_level(options: dict[str, list]) -> F.Column:
+        return F.create_map(*[c for name, values in options.items() for c in (F.lit(name), F.array(*map(F.lit, values)))])[F.col("level")]
+
+    low, high = THROUGHPUT
+    return x.withColumn("level", level).join(paths, "service", "left").select(
+        "request_id", "span_no", "parent_span_no", "service", "depth", "is_anomaly", "level",
         fields["latency_ms"].alias("latency_ms"), fields["cpu"].alias("cpu"), fields["memory"].alias("memory"),
+        _pick(F.col("paths"), draw("path")).alias("path"),
+        _pick(by_level(MESSAGES), draw("message")).alias("message"),
+        _pick(by_level(STATUSES), draw("status")).cast("bigint").alias("status"),
+        F.floor(F.lit(low) + draw("throughput") * (high - low + 1)).cast("bigint").alias("throughput"),
     )
 
 

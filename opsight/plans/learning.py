@@ -44,14 +44,18 @@ def threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     return feedback.tune_thresholds(_labelled(spark, root), spark)
 
 
+def labelled_votes(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
+    """Canonical points with their label, every trailing detector's flag and the vote."""
+    cat = read(spark, root, "service_catalog")
+    points = labelled_points(read(spark, root, "metric_points"), cat) if points is None else points
+    return decision.vote(detection.detector_frame(points, cat), keep_all=True)
+
+
 def _flags(spark, root):
     """One row per canonical point: label and every detector's flag."""
-    cat = read(spark, root, "service_catalog")
-    pts = labelled_points(read(spark, root, "metric_points"), cat)
-    fr = detection.detector_frame(pts, cat)
-    v = decision.vote(fr, keep_all=True)
-    iq = detection.iqr(base.points(spark, root)).select("point_id", F.lit(True).alias("iqr_outliers"))
-    return v.join(iq, "point_id", "left").select(
+    pts = labelled_points(read(spark, root, "metric_points"), read(spark, root, "service_catalog"))
+    iq = detection.iqr(pts).select("point_id", F.lit(True).alias("iqr_outliers"))
+    return labelled_votes(spark, root, pts).join(iq, "point_id", "left").select(
         "point_id",
         "metric_name",
         F.col("label"),
@@ -62,8 +66,6 @@ def _flags(spark, root):
         F.col("f_jump").alias("rate_of_change_jumps"),
         F.col("f_threshold").alias("threshold_breaches"),
         F.col("confirmed").alias("vote"),
-        (F.col("f_zscore") | F.col("f_ewma")).alias("_stat"),
-        (F.col("f_spike") | F.col("f_threshold")).alias("_rule"),
     )
 
 
@@ -85,13 +87,13 @@ def detector_label_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def vote_weight_tuning(spark: SparkSession, root: str) -> DataFrame:
     """F1 of the vote for every weight triple; the best one chosen."""
-    fl = _flags(spark, root).select(F.lit(False).alias("ml"), F.col("_stat").alias("stat"), F.col("_rule").alias("rule"), "label")
-    return feedback.tune_weights(fl, spark)
+    fired = [(F.col("score_components")[family] > 0).alias(family) for family in ("ml", "stat", "rule")]
+    return feedback.tune_weights(labelled_votes(spark, root).select(*fired, "label"), spark)
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Current (z-score) against candidate (vote) on a stable 10% sample."""
-    return feedback.compare_models(_flags(spark, root), "zscore_outliers", "vote", 0.10)
+    return feedback.compare_models(labelled_votes(spark, root), "f_zscore", "confirmed", 0.10)
 
 
 def false_positive_classifier(spark: SparkSession, root: str) -> DataFrame:

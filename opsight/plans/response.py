@@ -122,6 +122,15 @@ def alert_suppression(spark: SparkSession, root: str) -> DataFrame:
     return alerting.suppress_alerts(base.incidents(spark, root), 30.0)
 
 
+def alert_policy_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Channels of each kept alert by severity, kind, team and office hours; silent
+    where someone already looks after the service."""
+    inc = base.incidents(spark, root)
+    kept = alerting.suppress_alerts(inc, 30.0).filter("kept").select("incident_id")
+    looked_after = alerting.acknowledged_spans(read(spark, root, "past_incidents"), read(spark, root, "incident_actions"))
+    return alerting.route_by_policy(inc.join(kept, "incident_id"), _catalog(spark, root), looked_after)
+
+
 def alert_throttle_digest(spark: SparkSession, root: str) -> DataFrame:
     """One alert per channel and second; the overflow folded into digests."""
     inc = base.incidents(spark, root)

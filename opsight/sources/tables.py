@@ -17,6 +17,8 @@ TABLES = (
     "past_incidents",
     "incident_feedback",
     "incident_actions",
+    "fault_reviews",
+    "remedy_outcomes",
     "kb_pages",
     "service_catalog",
     "oncall_shifts",
