@@ -115,6 +115,11 @@ def normalize_level(col) -> Column:
     return F.when(c == "WARNING", F.lit("WARN")).otherwise(c)
 
 
+def clean_message(col: str) -> Column:
+    """The text without white space at its end."""
+    return F.regexp_replace(col, r"(?U)\s+\z", "")
+
+
 LOG_COLUMNS = [
     "log_id",
     "ts",
@@ -144,7 +149,7 @@ def clean_logs(app_logs: DataFrame) -> DataFrame:
         "service",
         normalize_level("level").alias("level"),
         "path",
-        F.regexp_replace("message", r"(?U)\s+\z", "").alias("message"),
+        clean_message("message").alias("message"),
         "status",
         "latency_ms",
         "user_id",

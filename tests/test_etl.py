@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import json
 import os
 import re
@@ -10,8 +11,8 @@ import re
 import duckdb
 from pyspark.sql import functions as F
 
-from opsight.operators import filters
-from opsight.plans import etl
+from opsight.operators import filters, log_lake
+from opsight.plans import etl, ingest
 from opsight.sources import raw_files
 
 
@@ -190,3 +191,40 @@ def test_file_readers(spark, tmp_path):
     assert json.loads(js[0].t) == {"a": 3, "b": None}
     cs = lake.read_csv_records(spark, str(d / "c.csv")).select("line_no", F.to_json("record").alias("t")).orderBy("line_no").collect()
     assert [(r.line_no, json.loads(r.t)) for r in cs] == [(2, {"a": 7, "b": "x"}), (4, {"a": 4, "b": None})]
+
+
+def test_log_table_of_all_sources(spark, tmp_path):
+    """Records made up for the test, one file of each format and two live events."""
+    t = "2026-03-02T00:00:00Z"
+    files = [
+        ("a.jsonl", f'{{"service": " API ", "timestamp": "{t}", "severity": "warning", "message": "slow \\t", "status_code": "504", "response_time_ms": "12.5"}}\n'
+                    f'{{"service": 7, "timestamp": "{t}"}}\n{{"service": "api", "timestamp": "never"}}\n{{"service": "  ", "timestamp": "{t}"}}'),
+        ("b.csv", "timestamp,service,status_code,response_time_ms\n1772409600000,web,20.5,fast"),
+    ]
+    files = spark.createDataFrame(files, "file_key string, body string")
+    logs = [(5, dt.datetime(2026, 3, 3), "api", "INFO", "ok", 200, 3.0)]
+    logs = spark.createDataFrame(logs, "log_id long, ts timestamp, service string, level string, message string, status long, latency_ms double")
+    events = [("e1", "Web", dt.datetime(2026, 3, 3), "log", "error ", '"disk \\"full\\" "'), ("e2", "web", dt.datetime(2026, 3, 3), "metric", None, "1")]
+    events = spark.createDataFrame(events, "event_id string, service string, event_ts timestamp, type string, level string, value_text string")
+    catalog = spark.createDataFrame([("api", "core")], "service string, service_group string")
+    parts = [log_lake.from_requests(logs), log_lake.from_files(raw_files.records(raw_files.parse_raw(files))), log_lake.from_events(events)]
+    rows = log_lake.unify(parts, catalog)
+    got = {r.record_id: (r.service, r.service_group, r.level, r.message, r.status, r.latency_ms, r.reason) for r in rows.collect()}
+    assert got == {
+        "5": ("api", "core", "INFO", "ok", 200, 3.0, None),
+        "a.jsonl#1": ("api", "core", "WARN", "slow", 504, 12.5, None),
+        "a.jsonl#2": (None, None, None, None, None, None, "no_service"),
+        "a.jsonl#3": ("api", "core", None, None, None, None, "no_time"),
+        "a.jsonl#4": (None, None, None, None, None, None, "no_service"),
+        "b.csv#2": ("web", None, None, None, None, None, None),
+        "e1": ("web", None, "ERROR", 'disk "full"', None, None, None),
+    }
+
+
+def test_log_table_is_the_same_after_a_second_run(spark, small_lake, tmp_path):
+    counts = []
+    for _ in range(2):
+        table = ingest.write_log_lake(spark, small_lake, f"{tmp_path}/logs", f"{tmp_path}/left_out", "all_logs")
+        counts.append((table.count(), table.select("source", "record_id").distinct().count(), spark.read.parquet(f"{tmp_path}/left_out").count()))
+    spark.sql("DROP TABLE all_logs")
+    assert counts[0] == counts[1] and counts[0][0] == counts[0][1] == ingest.unified_log_lake(spark, small_lake).count()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -48,3 +52,38 @@ def test_lost_state_is_an_error(spark, tmp_path):
     assert state.read(spark, -1).count() == 0
     with pytest.raises(AnalysisException):
         state.read(spark, 3).count()
+
+
+def test_error_budget_equals_a_loop_over_the_logs(spark, tmp_path):
+    draw, start = random.Random(8), dt.datetime(2026, 3, 2)
+    logs = []
+    for n in range(600):
+        ts = start + dt.timedelta(seconds=20 * n - draw.choice([0, 0, 0, 300, 900]) - draw.random())
+        logs.append((n, ts, draw.choice(["api", "web", "other"]), draw.choice([200, 200, 404, 500, None])))
+    logs.insert(450, logs[100])
+    catalog = spark.createDataFrame([("api", 99.0), ("web", 100.0)], "service string, slo_availability_pct double")
+    job = jobs.ErrorBudget(str(tmp_path), catalog)
+    arrived = [(place, *log) for place, log in enumerate(logs)]
+    for batch, (low, high) in enumerate([(0, 200), (200, 210), (210, 601)]):
+        job._batch(spark.createDataFrame(arrived[low:high], "seq long, log_id long, ts timestamp, service string, status long").repartition(3), batch)
+    job.flush(spark, 2)
+
+    requests, failed, seen, newest = Counter(), Counter(), set(), dt.datetime.min
+    for n, ts, service, status in logs:
+        if n in seen or service == "other" or status is None:
+            continue
+        seen.add(n)
+        if newest == dt.datetime.min or ts >= newest - dt.timedelta(minutes=10):
+            step = start + (ts - start) // dt.timedelta(minutes=5) * dt.timedelta(minutes=5)
+            for back in range(12):
+                key = service, step - back * dt.timedelta(minutes=5)
+                requests[key] += 1
+                failed[key] += status >= 500
+        newest = max(newest, ts)
+    rows = job.result(spark).collect()
+    assert len(rows) == len(requests)
+    for r in rows:
+        key = r.service, r.window_start
+        share = failed[key] / requests[key]
+        assert (r.requests, r.failed) == (requests[key], failed[key]) and r.availability == pytest.approx(1 - share)
+        assert r.burn_rate == (pytest.approx(share / 0.01) if r.service == "api" else None)
