@@ -224,7 +224,11 @@ def compare_models(flags: DataFrame, current: str, candidate: str, share: float
 
 def fp_classifier(labelled: DataFrame, past: DataFrame, seed: int = 7, folds: int = 3):
     """Logistic regression (L2 penalty chosen by cross-validation on train rows)
-    predicting false positives; returns (scored validation and test rows, model)."""
+    predicting false positives; returns (scored validation and test rows, model).
+
+    Each label is dealt evenly to the folds. With fewer train rows than folds no
+    model can be fitted: the model is None and every probability null.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -251,24 +255,19 @@ def fp_classifier(labelled: DataFrame, past: DataFrame, seed: int = 7, folds: in
     pipe = Pipeline(stages=[idx, ohe, vec, lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 1.0]).build()
     cv = CrossValidator(
-        estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), numFolds=folds, seed=seed, parallelism=1
+        estimator=pipe, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), numFolds=folds, seed=seed, parallelism=1, foldCol="_fold"
     )
     # The labelled rows are few; keep them in memory so the cross-validation
     # folds do not recompute the feature joins for every fit.
     df = df.persist()
-    train = df.filter(F.col("split") == "train")
-    counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    place = F.row_number().over(Window.partitionBy("label").orderBy(hash_unit(F.lit(seed), F.col("incident_id")), "incident_id"))
+    # The two labels are dealt in opposite order, so few rows still reach every fold.
+    turn = F.when(F.col("label") == 1, 1 - place).otherwise(place)
+    train = df.filter(F.col("split") == "train").withColumn("_fold", F.pmod(turn, F.lit(folds)).cast("int"))
     held = df.filter(F.col("split").isin("validation", "test"))
-    if len(counts) < 2:
-        # One class (or none) to learn from: predict its share for every row.
-        prior = float(counts.get(1.0, 0)) / max(sum(counts.values()), 1) if counts else 0.5
-        scored = held.select("incident_id", "split", F.lit(prior).alias("probability"), "is_false_positive")
-        return scored, None
-    if min(counts.values()) >= folds:
-        model = cv.fit(train)
-    else:
-        # Too few of a class for every fold to hold both: fit one model.
-        model = pipe.copy({lr.regParam: 0.1}).fit(train)
+    if train.count() < folds:
+        return held.select("incident_id", "split", F.lit(None).cast("double").alias("probability"), "is_false_positive"), None
+    model = cv.fit(train)
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(held).select(

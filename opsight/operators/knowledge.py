@@ -9,11 +9,15 @@ frequencies, chunk counts) are Spark aggregates joined back.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 DIM = 768
+# Chunks and queries that meet in one task, at most about.
+CHUNKS, QUERIES = 20_000, 2_000
 
 # Named HTML entities decoded in page text (entity, character).
 ENTITIES = [
@@ -226,17 +230,58 @@ def incident_queries(past: DataFrame) -> DataFrame:
     return past.select("incident_id", F.concat_ws(" ", F.col("title"), F.array_join("symptoms", " ")).alias("text"))
 
 
-def cosine_scores(queries: DataFrame, chunks: DataFrame, dim: int = DIM) -> DataFrame:
-    """Cosine similarity of every (query, chunk) pair sharing a hash bucket,
-    computed as a sparse dot product of unit vectors through a bucket join."""
+def nearest_chunks(queries: DataFrame, chunks: DataFrame, k: int, dim: int = DIM) -> DataFrame:
+    """Candidates ``(incident_id, page_id, chunk_no, similarity)`` for the ``k`` chunks of
+    largest positive cosine to each query.
+
+    Chunks and queries are cut into pieces; each piece of one meets each piece of the
+    other in a matrix product that leaves ``k`` chunks per query. Similarities are
+    rounded, so equal texts tie however they were added up.
+    """
     ck = ["page_id", "chunk_no"]
-    ccounts = bucket_counts(chunks, ck, dim=dim)
-    idf, _ = idf_table(ccounts, ck)
-    cw = sparse_weights(ccounts, idf, ck)
-    qcounts = bucket_counts(queries, ["incident_id"], dim=dim)
-    qw = sparse_weights(qcounts, idf, ["incident_id"]).withColumnRenamed("w", "qw")
-    j = qw.join(cw, "bucket")
-    return j.groupBy("incident_id", *ck).agg(F.sum(F.col("qw") * F.col("w")).alias("similarity"))
+    counts = bucket_counts(chunks, ck, dim=dim)
+    idf, n_chunks = idf_table(counts, ck)
+    n_queries = queries.count()
+    parts, turns = (max(1, -(-n // most)) for n, most in ((n_chunks, CHUNKS), (n_queries, QUERIES)))
+
+    def vectors(counts: DataFrame, keys: list[str]) -> DataFrame:
+        weights = F.collect_list(F.struct("bucket", "w")).alias("_v")
+        return sparse_weights(counts, idf, keys).groupBy(*keys).agg(weights).select(*keys, F.col("_v.bucket").alias("at"), F.col("_v.w").alias("w"))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    docs = vectors(counts, ck).select("*", F.pmod(F.xxhash64(*ck), F.lit(parts)).cast("int").alias("part"), every(turns).alias("turn"))
+    asked = vectors(bucket_counts(queries, ["incident_id"], dim=dim), ["incident_id"]).select(
+        "*", every(parts).alias("part"), F.pmod(F.xxhash64("incident_id"), F.lit(turns)).cast("int").alias("turn")
+    )
+
+    def dense_rows(table: pa.Table) -> np.ndarray:
+        out, at, w = np.zeros((len(table), dim)), table["at"].combine_chunks(), table["w"].combine_chunks()
+        row = np.repeat(np.arange(len(table)), at.value_lengths().to_numpy())
+        out[row, at.flatten().to_numpy()] = w.flatten().to_numpy()
+        return out
+
+    def search(docs: pa.Table, asked: pa.Table) -> pa.Table:
+        pages, numbers, rows, query, score = docs["page_id"].to_numpy(), docs["chunk_no"].to_numpy(), [], [], []
+        if len(docs) and len(asked):
+            matrix = dense_rows(docs).T
+            for n, vector in enumerate(dense_rows(asked)):
+                near = np.round(vector @ matrix, 12)
+                least = np.partition(near, -k)[-k] if len(near) > k else 0.0
+                found = np.flatnonzero((near >= least) & (near > 0))
+                best = found[np.lexsort((numbers[found], pages[found], -near[found]))[:k]]
+                rows.append(best)
+                query += [n] * len(best)
+                score.append(near[best])
+        best = np.concatenate(rows) if rows else np.zeros(0, int)
+        return pa.table({
+            "incident_id": asked["incident_id"].take(pa.array(query, pa.int64())), "page_id": docs["page_id"].take(pa.array(best)),
+            "chunk_no": docs["chunk_no"].take(pa.array(best)), "similarity": np.concatenate(score) if score else np.zeros(0),
+        })
+
+    pieces = docs.groupBy("part", "turn").cogroup(asked.groupBy("part", "turn"))
+    return pieces.applyInArrow(search, "incident_id string, page_id bigint, chunk_no int, similarity double")
 
 
 def top_k(scores: DataFrame, score: str, k: int, query: str = "incident_id") -> DataFrame:
@@ -246,8 +291,7 @@ def top_k(scores: DataFrame, score: str, k: int, query: str = "incident_id") ->
 
 def vector_search(queries: DataFrame, chunks: DataFrame, k: int = 5) -> DataFrame:
     """Exact top-``k`` chunks by cosine per query (ties by page, then chunk)."""
-    s = cosine_scores(queries, chunks).filter(F.col("similarity") > 0)
-    return top_k(s, "similarity", k).select("incident_id", "rank", "page_id", "chunk_no", "similarity")
+    return top_k(nearest_chunks(queries, chunks, k), "similarity", k).select("incident_id", "rank", "page_id", "chunk_no", "similarity")
 
 
 def bm25_scores(queries: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -272,7 +316,7 @@ def bm25_scores(queries: DataFrame, chunks: DataFrame, k1: float = 1.2, b: float
 def hybrid_search(queries: DataFrame, chunks: DataFrame, k: int = 5, depth: int = 50, rrf_k: int = 60) -> DataFrame:
     """Reciprocal-rank fusion of the BM25 and cosine rankings, each cut to ``depth``."""
     kw = top_k(bm25_scores(queries, chunks).filter(F.col("bm25") > 0), "bm25", depth)
-    vec = top_k(cosine_scores(queries, chunks).filter(F.col("similarity") > 0), "similarity", depth)
+    vec = top_k(nearest_chunks(queries, chunks, depth), "similarity", depth)
     u = kw.select("incident_id", "page_id", "chunk_no", "rank").unionByName(
         vec.select("incident_id", "page_id", "chunk_no", "rank")
     )

@@ -70,7 +70,7 @@ def rca_context(
     )
     prompt = F.format_string(
         "Incident %s on %s (%s severity) from %s to %s: %d anomalous points in %s. "
-        "Upstream: %s. Downstream: %s. Recent change: %s. Log evidence: %s. "
+        "Upstream: %s. Downstream: %s. Recent change: %s. Log evidence: %s. From the knowledge base: %s. "
         "Name the most likely root cause and the next actions.",
         F.col("incident_id"), F.col("service"), F.col("severity"),
         utc_iso("started_at"), utc_iso("ended_at"),
@@ -78,6 +78,7 @@ def rca_context(
         F.coalesce(F.array_join("upstream", ", "), F.lit("none")), F.coalesce(F.array_join("downstream", ", "), F.lit("none")),
         F.coalesce(F.concat_ws(" ", F.col("change.kind"), F.col("change.version")), F.lit("none")),
         F.coalesce(F.array_join("log_lines", " | "), F.lit("none")),
+        F.coalesce(F.array_join(F.transform("passages", lambda p: F.concat_ws(": ", p["title"], p["passage"])), " | "), F.lit("none")),
     )
     return j.select(
         "incident_id",

@@ -11,19 +11,20 @@ from opsight.sources.tables import read
 from opsight.operators.curation import labelled_points
 
 
-def _labelled(spark, root):
+def labelled_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Past incidents with their latest answered review and metric features."""
     fb = decision.latest_feedback(read(spark, root, "incident_feedback"), require="is_false_positive")
     return feedback.training_set(read(spark, root, "past_incidents"), fb, base.points(spark, root))
 
 
 def feedback_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Past incidents labelled by latest answered review, with metric features."""
-    return _labelled(spark, root).select("incident_id", "service", "opened_at", "is_false_positive", *feedback.FEATURES)
+    return labelled_incidents(spark, root).select("incident_id", "service", "opened_at", "is_false_positive", *feedback.FEATURES)
 
 
 def dataset_split(spark: SparkSession, root: str) -> DataFrame:
     """Stable train, validation and test split of labelled incidents."""
-    return feedback.split_dataset(_labelled(spark, root)).select("incident_id", "split")
+    return feedback.split_dataset(labelled_incidents(spark, root)).select("incident_id", "split")
 
 
 def detection_quality_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +42,7 @@ def response_time_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_tuning(spark: SparkSession, root: str) -> DataFrame:
     """The lowest CPU limit of the grid whose false-positive share stays within 5%."""
-    return feedback.tune_thresholds(_labelled(spark, root), spark)
+    return feedback.tune_thresholds(labelled_incidents(spark, root), spark)
 
 
 def labelled_votes(spark: SparkSession, root: str, points: DataFrame | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def false_positive_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out incidents scored by a cross-validated logistic regression."""
-    lab = feedback.split_dataset(_labelled(spark, root))
+    lab = feedback.split_dataset(labelled_incidents(spark, root))
     scored, _ = feedback.fp_classifier(lab, read(spark, root, "past_incidents"))
     return scored
 

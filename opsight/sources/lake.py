@@ -9,8 +9,10 @@ among several tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opsight.functions.time import utc_date
 
@@ -64,6 +66,22 @@ def write_results(df: DataFrame, path: str, ts: str) -> None:
     writer.option("ignoreNullFields", "false").partitionBy(*days).json(path)
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The rows of a result table, none if it has not been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def add_rows(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` doesn't have yet."""
+    known = stored_rows(df.sparkSession, path, df.schema).select(*keys)
+    df.join(known, keys, "left_anti").select(*df.columns).write.mode("append").parquet(path)
+
+
 def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
     """One record per file holding a single JSON object (compact or pretty-printed)."""
     from opsight.sources.raw_files import json_text, read_objects

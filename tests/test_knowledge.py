@@ -73,3 +73,20 @@ def test_refresh_detects_changes(spark):
     pages = _pages(spark, [(1, 1, "markdown", "a"), (1, 2, "markdown", "a"), (1, 3, "markdown", "b"), (1, 3, "markdown", "b")])
     got = [(r.version, r.change, r.reprocess) for r in knowledge.refresh_docs(pages).orderBy("version").collect()]
     assert got == [(1, "new", True), (2, "unchanged", False), (3, "changed", True)]
+
+
+def test_search_in_pieces_finds_the_same(spark, monkeypatch):
+    words = ["disk", "full", "node", "restart", "queue", "lag", "api", "slow"]
+    texts = [" ".join(words[(n * k) % 8] for k in range(1, 5)) for n in range(60)]
+    chunks = spark.createDataFrame([(n // 3, n % 3, t) for n, t in enumerate(texts)], "page_id long, chunk_no int, text string")
+    queries = spark.createDataFrame([(f"i{n}", " ".join(words[n : n + 2])) for n in range(7)] + [("none", "unheard")], "incident_id string, text string")
+    vectors = {(r.page_id, r.chunk_no): r.embedding for r in knowledge.embed(chunks).collect()}
+    whole = {(r.incident_id, r["rank"]): tuple(r)[2:] for r in knowledge.vector_search(queries, chunks, 5).collect()}
+    monkeypatch.setattr(knowledge, "CHUNKS", 9)
+    monkeypatch.setattr(knowledge, "QUERIES", 2)
+    assert {(r.incident_id, r["rank"]): tuple(r)[2:] for r in knowledge.vector_search(queries, chunks, 5).collect()} == whole
+    # A query that is itself a chunk's text is that chunk's vector.
+    own = spark.createDataFrame([("q", texts[5])], "incident_id string, text string")
+    for r in knowledge.vector_search(own, chunks, 5).collect():
+        cosine = sum(a * b for a, b in zip(vectors[1, 2], vectors[r.page_id, r.chunk_no]))
+        assert math.isclose(r.similarity, cosine, abs_tol=1e-6)
