@@ -27,14 +27,14 @@ def test_second_run_changes_nothing(spark, lake, tmp_path, name):
     assert found[0] == found[1] and all(found[0])
 
 
-def test_settings_keep_the_value_before(spark, lake, tmp_path):
+def test_settings_keep_the_value_before(spark, small_lake, tmp_path):
     for version in (1, 2, 2):
-        outputs.publish_cpu_limit(spark, lake, f"{tmp_path}/settings", version)
+        outputs.publish_cpu_limit(spark, small_lake, f"{tmp_path}/settings", version)
     one, two = spark.read.parquet(f"{tmp_path}/settings").orderBy("version").collect()
     assert one.previous_value is None and two.previous_value == one.cpu_limit
 
 
-def test_saved_model_scores_as_the_fitted_one(spark, data_root, tmp_path):
-    scored = outputs.train_false_positive_model(spark, f"{data_root}/sf0.1", f"{tmp_path}/models", 3)
+def test_model_is_saved_with_its_scores(spark, lake, tmp_path):
+    scored = outputs.train_false_positive_model(spark, lake, f"{tmp_path}/models", 3)
     assert scored.filter("probability between 0 and 1").count() == scored.count() > 0
     assert spark.read.json(f"{tmp_path}/models/version=3/scores").count() == 3
