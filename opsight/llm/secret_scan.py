@@ -53,13 +53,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Offsets count code points, the end is exclusive, spans come by start and then in
     the order of ``KINDS``. Matches of one kind don't overlap, those of two kinds may.
-    The weak kinds are kept if within ``reach`` characters there is, for an
-    identifier, a secret; for a secret, an identifier; for an endpoint, both. Null and
+    The weak kinds are kept if at most ``reach`` characters away there is, for an
+    identifier, a secret; for a secret, an identifier; for an endpoint, both. What
+    counts is the gap between two spans, however long they are. Null and
     empty texts have no spans, repeated rows are scanned one by one, and an empty
     table gives an empty result.
 
-    Matches are joined by a range over their positions, so the work grows with their
-    number, also in a text that is full of them.
+    The nearest matches come from running extremes over the positions, so the work
+    grows with the number of matches, also in a text that is full of them.
     """
     empty = F.array().cast("array<struct<kind:string,n:int,gap:int,size:int,passes:boolean>>")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
@@ -67,9 +68,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = rows.select("row", "id", F.explode_outer(matches).alias("m")).select("row", "id", "m.*")
     ends = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0))
     placed = found.withColumn("end", ends).withColumn("start", F.col("end") - F.col("size"))
-    scope = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
+    before, after = (Window.partitionBy("row").orderBy(start).rangeBetween(Window.unboundedPreceding, 0) for start in (F.asc("start"), F.desc("start")))
     role, order = (F.create_map(*[F.lit(x) for kind in KINDS for x in (kind, of[kind])])[F.col("kind")] for of in ({k: v[0] for k, v in KINDS.items()}, ORDER))
-    near = lambda wanted: F.count_if(F.col("passes") & (F.col("role") == wanted)).over(scope) > 0
+
+    def near(wanted: str) -> Column:
+        # Of the spans that start no later, the one that reaches furthest is nearest; of the others, the first.
+        of_role = lambda edge: F.when(F.col("passes") & (F.col("role") == wanted), F.col(edge))
+        last_end, next_start = F.max(of_role("end")).over(before), F.min(of_role("start")).over(after)
+        return F.coalesce(last_end >= F.col("start") - reach, F.lit(False)) | F.coalesce(next_start <= F.col("end") + reach, F.lit(False))
+
     linked = placed.withColumns({"role": role, "order": order}).withColumns({"by_id": near("identifier"), "by_secret": near("secret")})
     complete = (
         F.col("kind").isin(list(BASE))
