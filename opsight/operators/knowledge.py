@@ -9,6 +9,8 @@ frequencies, chunk counts) are Spark aggregates joined back.
 
 from __future__ import annotations
 
+import html
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,23 +21,6 @@ DIM = 768
 # Chunks and queries that meet in one task, at most about.
 CHUNKS, QUERIES = 20_000, 2_000
 
-# Named HTML entities decoded in page text (entity, character).
-ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&copy;", "©"),
-    ("&reg;", "®"),
-    ("&trade;", "™"),
-    ("&mdash;", "—"),
-    ("&ndash;", "–"),
-    ("&hellip;", "…"),
-    ("&amp;", "&"),
-]
-
 HEADING = r"^#{1,3} "
 
 
@@ -45,10 +30,20 @@ def latest_versions(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id", "version"]).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def decoded(text: Column) -> Column:
+    """Text with all named and numeric HTML entities as characters; no-break spaces become plain ones."""
+
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([t and html.unescape(t).replace("\xa0", " ") for t in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(decode, "string")(text)
+
+
 def html_to_text(body: Column) -> Column:
     """HTML to text lines: drops head, script, style, nav and footer-class
     elements; h1-h3 become '#'-prefixed lines; paragraphs, table rows and
-    code blocks become lines; other tags are removed keeping their text."""
+    code blocks become lines; other tags are removed keeping their text;
+    entities are decoded."""
     t = body
     t = F.regexp_replace(t, r"(?is)<head\b.*?</head\s*>", "")
     t = F.regexp_replace(t, r"(?is)<(script|style|nav)\b[^>]*>.*?</\1\s*>", "")
@@ -59,9 +54,7 @@ def html_to_text(body: Column) -> Column:
     t = F.regexp_replace(t, r"(?is)</t[dh]\s*>\s*<t[dh]\b[^>]*>", " | ")
     t = F.regexp_replace(t, r"(?is)</?(tr|p|br|table|div|li|ul|ol)\b[^>]*>", "\n")
     t = F.regexp_replace(t, r"(?s)<[^>]*>", "")
-    for ent, ch in ENTITIES:
-        t = F.replace(t, F.lit(ent), F.lit(ch))
-    return t
+    return decoded(t)
 
 
 def clean_lines(text: Column) -> Column:

@@ -38,6 +38,14 @@ def test_html_extraction(spark):
     assert out.headings == ["Runbook & notes", "Steps"]
 
 
+def test_entities_are_decoded(spark):
+    body = "<p>caf&eacute; isn&rsquo;t &#8364;5 &#x1F600; a&nbsp;b&#160;c &amp;eacute; &lt;b&gt;</p>"
+    pages = _pages(spark, [(1, 1, "html", body), (2, 1, "html", None), (3, 1, "markdown", "caf&eacute;")])
+    text = {r.page_id: r.text for r in knowledge.extract_text(pages).collect()}
+    assert text[1] == "café isn’t €5 😀 a b c &eacute; <b>"
+    assert text[3] == "caf&eacute;"
+
+
 def test_chunks_split_long_sections(spark):
     body = "intro words here\n# Title\n" + " ".join(f"w{i}" for i in range(450)) + "\n## Empty\n## Tail\nlast words"
     texts = knowledge.extract_text(_pages(spark, [(1, 1, "markdown", body)]))
