@@ -1,9 +1,9 @@
 """Cross-entropy difference: how much more a text looks like a target than like the corpus.
 
-Two trigram models of the same make, one counted over target texts and one over all
-documents, share one vocabulary: the 256 bytes, so no token is unknown to either.
-A document's score is the mean, over its bytes, of the target model's loss less the
-background model's.
+Two models over the same words and word pairs, one counted over target texts and one
+over all documents. A document's score is the mean, over its words and pairs, of the
+target model's loss less the corpus model's. The counts grow with the corpus, so they
+are dealt by word or pair and never brought together.
 """
 
 from __future__ import annotations
@@ -12,86 +12,137 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsight.llm.bytegrams import trigrams
-from opsight.llm.corpus import text_of
-
-# Shares of the trigram, bigram, unigram and uniform estimates.
-MIXTURE = (0.7, 0.2, 0.09, 0.01)
-# Stands twice before each text, so that every byte has two before it.
-START = b"\0\0"
-# Codes that a task gathers before it counts them.
-GATHERED = 1 << 23
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-        codes, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch({"code": pa.array(codes.astype(np.int32)), "n": pa.array(n.astype(np.int64))})
-
-    parts, size = [], 0
-    for batch in batches:
-        for text in batch.column(0):
-            for codes in trigrams(START + text.as_py()):
-                parts.append(codes)
+from opsight.llm.corpus import WORD, shuffle_partitions, stored, text_of
+
+# Share of the target's own counts in its model; the corpus model has the rest, so no loss is infinite.
+OWN = 0.5
+# Words and pairs that a task gathers before it deals them out.
+GATHERED = 1 << 22
+# Words of the corpus for each part of the codes, at most about, so a part fits in a task.
+PART = 2_000_000
+_LETTERS = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C17
+_STEP, _BACK = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    codes = (codes ^ codes >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return codes ^ codes >> np.uint64(31)
+
+
+def grams(data: bytes) -> np.ndarray:
+    """64-bit codes of all words, then of each word with the one before it; the first follows the text's start."""
+    letters = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff((letters != 32) & ((letters < 9) | (letters > 13)), prepend=False, append=False))
+    start, end = edges[::2], edges[1::2]
+    # A word's hash is a polynomial of its bytes, taken from running sums over the text.
+    powers = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(letters), base)]))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[letters] * powers(_STEP)[:-1])])
+    words = _mixed((sums[end] - sums[start]) * powers(_BACK)[start])
+    before = np.concatenate([np.zeros(1, np.uint64), words])[:-1]
+    return np.concatenate([words, _mixed(before * _STEP + words)])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Bytes by significance, so that those of small numbers compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _dealt(texts: DataFrame, parts: int, target: bool) -> DataFrame:
+    """Blocks of texts ``(id, text)``, cut by code into ``parts``; the first piece of a block also holds its ids."""
+    id_type = texts.schema[0].dataType.simpleString()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+
+        def pieces() -> pa.RecordBatch:
+            codes, n = (np.concatenate(x) for x in zip(*found))
+            doc = np.repeat(np.arange(len(found), dtype=np.uint32), [len(c) for c, _ in found])
+            order = np.argsort(codes, kind="stable")
+            codes, n, doc = codes[order], n[order].astype(np.uint32), doc[order]
+            cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+            held = [(p, slice(a, b)) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a or p == 0]
+            rest = [None] * (len(held) - 1)
+            return pa.record_batch({
+                "part": pa.array([p for p, _ in held], pa.int32()), "block": pa.array([block] * len(held), pa.int64()),
+                "target": pa.array([target] * len(held)), "docs": pa.array([len(found)] * len(held), pa.int32()),
+                "codes": pa.array([_packed(np.diff(codes[s], prepend=np.uint64(0))) for _, s in held], pa.binary()),
+                "doc": pa.array([b"" if target else _packed(doc[s]) for _, s in held], pa.binary()),
+                "n": pa.array([_packed(n[s]) for _, s in held], pa.binary()),
+                "ids": pa.array([None if target else ids, *rest], pa.list_(kind)),
+                "words": pa.array([None if target else words, *rest], pa.list_(pa.int64())),
+            })
+
+        found, ids, words, size = [], [], [], 0
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for key, text in zip(batch.column(0), batch.column(1)):
+                codes = grams(text.as_py())
+                found.append(np.unique(codes, return_counts=True))
+                ids.append(key.as_py())
+                words.append(len(codes) // 2)
                 size += len(codes)
                 if size >= GATHERED:
-                    yield counted(parts)
-                    parts, size = [], 0
-    if parts:
-        yield counted(parts)
+                    yield pieces()
+                    found, ids, words, size, block = [], [], [], 0, block + 1
+        if found:
+            yield pieces()
 
-
-def trigram_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes in order, with their counts over all texts of a one-column frame.
-
-    At most 256 cubed rows, whatever the corpus; in practice those that languages use.
-    """
-    found = texts.select(text_of(texts.columns[0]).cast("binary").alias("text")).mapInArrow(_count, "code int, n long")
-    table = found.groupBy("code").agg(F.sum("n").alias("n")).toPandas().sort_values("code")
-    return table["code"].to_numpy(np.int64), table["n"].to_numpy(float)
-
-
-def losses(codes: np.ndarray, counted: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of the last byte of each trigram in ``codes``, given the two before it."""
-    trigram = np.zeros(len(codes))
-    if len(counted):
-        place = np.minimum(np.searchsorted(counted, codes), len(counted) - 1)
-        trigram = np.where(counted[place] == codes, counts[place], 0.0)
-    share = lambda part, whole: np.divide(part, whole, out=np.zeros(len(codes)), where=whole > 0)
-    history = np.bincount(counted >> 8, counts, 1 << 16)[codes >> 8]
-    bigram = np.bincount(counted & 0xFFFF, counts, 1 << 16)[codes & 0xFFFF]
-    middle = np.bincount(counted >> 8 & 0xFF, counts, 256)[codes >> 8 & 0xFF]
-    unigram = np.bincount(counted & 0xFF, counts, 256)[codes & 0xFF]
-    a, b, c, d = MIXTURE
-    return -np.log(a * share(trigram, history) + b * share(bigram, middle) + c * unigram / max(counts.sum(), 1) + d / 256)
+    return texts.mapInArrow(deal, f"part int, block long, target boolean, docs int, codes binary, doc binary, n binary, ids array<{id_type}>, words array<long>")
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``n_tokens``, ``loss_difference``.
+    """One row per document: ``id_col``, ``n_tokens`` (words), ``loss_difference``.
 
-    ``target`` has one column of texts. The lower the difference, the more a document
-    is like the target. Null and empty texts have no tokens and a null difference;
-    with an empty target, its model is uniform. Repeated rows are scored one by one; an
-    empty table gives an empty result.
+    ``target`` has one column of texts, which are also among the documents. The lower the
+    difference, the more a document is like the target. What no other document holds is
+    no evidence and counts as 0. Texts without words have a null difference. Repeated rows are
+    scored one by one; an empty table gives an empty result.
     """
-    codes, counts = trigram_counts(docs.select(text_col))
-    difference = (losses(codes, *trigram_counts(target)) - losses(codes, codes, counts)).astype(np.float32)
-    known = docs.sparkSession.sparkContext.broadcast((codes, difference))
-    kind = pa.struct([("n_tokens", pa.int64()), ("loss_difference", pa.float64())])
-
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = np.zeros(1 << 24, np.float32)
-        table[known.value[0]] = known.value[1]
-        for batch in texts:
-            out = []
-            for text in batch:
-                data = text.as_py()
-                total = sum(float(table[codes].sum(dtype=float)) for codes in trigrams(START + data))
-                out.append({"n_tokens": len(data), "loss_difference": total / len(data) if data else None})
-            yield pa.array(out, kind)
-
-    scored = F.arrow_udf(score, "n_tokens long, loss_difference double")(text_of(text_col).cast("binary"))
-    return docs.select(F.col(id_col), scored.alias("score")).select(id_col, "score.*")
+    rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    wanted = stored(target.select(text_of(target.columns[0]).alias("text")), "target").select(F.lit(None).cast(rows.schema[0].dataType).alias("id"), "text")
+    total, own = (x.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 0 for x in (rows, wanted))
+    scale, parts = total / max(own, 1), max(shuffle_partitions(docs.sparkSession), total // PART + 1)
+    dealt = [_dealt(x.select("id", F.col("text").cast("binary")), parts, of) for x, of in ((rows, False), (wanted, True))]
+    id_type = rows.schema[0].dataType.simpleString()
+
+    def score(part: pa.Table) -> pa.Table:
+        pieces = part.to_pylist()
+        codes = [np.cumsum(_unpacked(p["codes"], np.uint64), dtype=np.uint64) for p in pieces]
+        n = [_unpacked(p["n"], np.uint32).astype(float) for p in pieces]
+        known, place = np.unique(np.concatenate(codes), return_inverse=True)
+        places = np.split(place, np.cumsum([len(c) for c in codes])[:-1])
+        counts = np.zeros((2, len(known)))
+        for p, at, times in zip(pieces, places, n):
+            counts[int(p["target"])] += np.bincount(at, times, len(known))
+        everywhere, wanted = counts
+        loss = -np.log(OWN * scale * wanted / np.maximum(everywhere, 1) + 1 - OWN)
+        sums = [
+            np.bincount(_unpacked(p["doc"], np.uint32), np.where(everywhere[at] > times, loss[at], 0) * times, p["docs"])
+            for p, at, times in zip(pieces, places, n) if not p["target"]
+        ]
+        mine = part.filter(pa.array([not p["target"] for p in pieces]))
+        held = [np.flatnonzero(s).astype(np.uint32) for s in sums]
+        of_docs = {"doc": pa.array([_packed(d) for d in held], pa.binary()), "sums": pa.array([_packed(s[d].astype(np.float32)) for s, d in zip(sums, held)], pa.binary())}
+        return pa.table({"block": mine["block"], **of_docs, "ids": mine["ids"], "words": mine["words"]})
+
+    def gather(block: pa.Table) -> pa.Table:
+        first = block.filter(block["words"].is_valid())
+        words = first["words"].combine_chunks().flatten()
+        n, sums = words.to_numpy(), np.zeros(len(words))
+        for doc, part in zip(block["doc"], block["sums"]):
+            sums[_unpacked(doc.as_py(), np.uint32)] += _unpacked(part.as_py(), np.float32)
+        mean = pa.array(sums / np.maximum(2 * n, 1), mask=n == 0)
+        return pa.table({id_col: first["ids"].combine_chunks().flatten(), "n_tokens": words, "loss_difference": mean})
+
+    scored = dealt[0].unionByName(dealt[1]).groupBy("part").applyInArrow(score, f"block long, doc binary, sums binary, ids array<{id_type}>, words array<long>")
+    return scored.groupBy("block").applyInArrow(gather, f"`{id_col}` {id_type}, n_tokens long, loss_difference double")
