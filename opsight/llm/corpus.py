@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from opsight.session import scratch_path
 
 # A word is a maximal run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Frequent values that are handled apart at most, and values that the sketch tracks.
+HEAVY, TRACKED = 1000, 4096
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
@@ -37,6 +41,38 @@ def numbered(docs: DataFrame) -> DataFrame:
         return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "rows")
 
 
+def compact_rows(docs: DataFrame) -> DataFrame:
+    """As :func:`numbered`, with the hash of the file's path in place of the path: for keys stored many times."""
+    rows = numbered(docs)
+    if isinstance(rows.schema["row"].dataType, LongType):
+        return rows
+    return rows.select(F.struct(F.xxhash64("row.file_path").alias("file"), "row.row_index").alias("row"), "doc")
+
+
+def frequent(rows: DataFrame, column: str) -> list:
+    """Values that may fill a large share of ``rows``, ``HEAVY`` at most.
+
+    They come from a frequent-items sketch that misses no value of more than about one in
+    3,000 rows, so the groups of all others are small.
+    """
+    top = rows.agg(F.expr(f"approx_top_k({column}, {HEAVY}, {TRACKED})").alias("top")).first()["top"] or []
+    return [x["item"] for x in top if x["count"] > 1]
+
+
+def with_group_sum(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` summed over all rows of equal ``group``, nulls being equal.
+
+    ``rows`` must be stored. Groups of more than a thousandth of all rows, fewer than a
+    thousand, are broadcast; the others meet in a shuffle.
+    """
+    sums = stored(rows.groupBy(F.col(group).alias("of")).agg(F.sum(value).alias(name), F.count("*").alias("members")), "sums")
+    total = sums.agg(F.sum("members")).first()[0] or 0
+    same = F.col(group).eqNullSafe(F.col("of"))
+    large = F.broadcast(sums.where(F.col("members") > total / 1000))
+    small = sums.where(F.col("members") <= total / 1000)
+    return rows.join(large, same).unionAll(rows.join(large, same, "left_anti").join(small, same)).drop("of", "members")
+
+
 def text_of(col: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))

@@ -8,7 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsight.llm import exact_dedup, language_id, lm_scoring, mixing, neighbours, quality, secret_scan, sentencepieces, simhash, url_filters
+from opsight.llm import (
+    exact_dedup, language_id, line_dedup, lm_scoring, mixing, neighbours, quality, ranked_search, secret_scan, sentencepieces, simhash, url_filters, vector_codes,
+)
+from opsight.llm.corpus import stored, with_group_sum
 
 # Host, path and verdict of the crawl rules.
 CRAWL_RULES = "VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)"
@@ -96,3 +99,21 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
     model = language_id.fit(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.predictions(F.col("text"), model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, with a digest of what stays."""
+    return line_dedup.deduplicate_lines(_table(spark, root, "documents")).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def passage_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find leaked test passages."""
+    return ranked_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark").select("item_id", "text"), k=20)
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen-byte code of each vector with its error, alone and summed over its label."""
+    codes, books = vector_codes.compress(_table(spark, root, "embeddings"), parts=16, entries=64, rounds=2, keep=("label",))
+    coded = stored(codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label"), "codes")
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    return with_group_sum(coded, "label", "error", "label_error").select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
