@@ -62,11 +62,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:
-    """How much more each document looks like those labelled good than like the corpus."""
-    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    # Labels grow with the corpus, so they are never broadcast.
-    good = docs.join(labels.where("quality = 1").hint("merge"), "doc_id", "left_semi")
-    return lm_scoring.cross_entropy_difference(docs, good.select("text"))
+    """How much more each document reads like the conversations than like the corpus."""
+    return lm_scoring.cross_entropy_difference(_table(spark, root, "documents"), _table(spark, root, "conversations").select("text"))
 
 
 def token_digests(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
