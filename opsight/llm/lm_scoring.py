@@ -4,7 +4,7 @@ Two models of words, each given the word before it, share one vocabulary: one is
 over target texts, the other over all documents. A document's score is the mean of the
 target model's loss less the corpus model's, over its words.
 
-Texts are packed into blocks of about a million words. Blocks deal out their counts of
+Texts are packed into blocks of about half a million words. Blocks deal out their counts of
 words and pairs by code, so each is summed up in one place, in one entry per block
 however common it is, and get back the sums for what they hold. Nothing is brought
 together in one task or on the driver, though the counts grow with the corpus.
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from opsight.llm.corpus import shuffle_partitions, stored, text_of
 
 # Words to a block, and entries that are summed up in one task, at most about.
-WORDS, PART = 1 << 20, 1 << 21
+WORDS, PART = 1 << 19, 1 << 20
 # Counts that the less specific model is worth: of words for pairs, of the corpus for the target's words.
 PAIRS_FROM_WORDS, TARGET_FROM_CORPUS = 10.0, 1000.0
 # Bytes of a text taken at a time, so memory doesn't follow the longest text.
@@ -57,12 +58,12 @@ def word_codes(text: bytes) -> Iterator[np.ndarray]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Bytes by significance, so that those of small numbers compress."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Bytes by significance, which compress well where numbers are small."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _blocks(texts: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def _dealt(blocks: DataFrame, parts: int, target: bool) -> DataFrame:
     """Each block's counts, cut by code into ``parts``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
             _, _, codes, _, times = _entries(row["vocabulary"], row["words"])
             cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
             held = [(p, slice(cuts[p], cuts[p + 1])) for p in np.flatnonzero(np.diff(cuts)).tolist()]
