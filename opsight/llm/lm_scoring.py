@@ -102,23 +102,24 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(pack, schema), "blocks")
 
 
-def _entries(vocabulary: bytes, words: bytes) -> tuple[np.ndarray, ...]:
-    """Words of a block, their pairs as numbers, the codes of all words and pairs in order, that order, and how often each occurs."""
+def _entries(vocabulary: bytes, words: bytes, bits: int) -> tuple[np.ndarray, ...]:
+    """Words of a block, their pairs as numbers, the first ``bits`` of the codes of all words and pairs in order, that order, and how often each occurs."""
     known = np.cumsum(_unpacked(vocabulary, np.uint64), dtype=np.uint64)
     words = _unpacked(words, np.uint32)
-    codes, pairs, times = np.unique(_mixed(known[np.roll(words, 1)] * _STEP + known[words] + np.uint64(1)), return_inverse=True, return_counts=True)
-    codes = np.concatenate([known, codes])
+    short = np.uint64(64 - bits)
+    codes, pairs, times = np.unique(_mixed(known[np.roll(words, 1)] * _STEP + known[words] + np.uint64(1)) >> short, return_inverse=True, return_counts=True)
+    codes = np.concatenate([known >> short, codes])
     order = np.argsort(codes, kind="stable")
     return words, pairs, codes[order], order, np.concatenate([np.bincount(words, minlength=len(known)), times])[order].astype(np.uint32)
 
 
-def _dealt(blocks: DataFrame, parts: int, target: bool) -> DataFrame:
+def _dealt(blocks: DataFrame, parts: int, bits: int, target: bool) -> DataFrame:
     """Each block's counts, cut by code into ``parts``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
-            _, _, codes, _, times = _entries(row["vocabulary"], row["words"])
-            cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+            _, _, codes, _, times = _entries(row["vocabulary"], row["words"], bits)
+            cuts = np.searchsorted((codes >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
             held = [(p, slice(cuts[p], cuts[p + 1])) for p in np.flatnonzero(np.diff(cuts)).tolist()]
             yield pa.record_batch({
                 "part": pa.array([p for p, _ in held], pa.int32()), "block": pa.array([row["block"]] * len(held), pa.int64()), "target": pa.array([target] * len(held)),
@@ -136,7 +137,7 @@ def _summed(part: pa.Table) -> pa.Table:
     places = np.split(place, np.cumsum([len(c) for c in codes])[:-1])
     sums = np.zeros((2, len(known)), np.int64)
     for of, at, times in zip(target.astype(int), places, part["times"]):
-        sums[of, at] += _unpacked(times.as_py(), np.uint32)
+        np.add.at(sums[of], at, _unpacked(times.as_py(), np.uint32))
     mine = part.filter(pa.array(~target))
     back = [[_packed(sums[of, at]) for at, other in zip(places, target) if not other] for of in (0, 1)]
     return pa.table({"block": mine["block"], "part": mine["part"], "everywhere": pa.array(back[0], pa.binary()), "wanted": pa.array(back[1], pa.binary())})
@@ -163,11 +164,13 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     length = F.aggregate("size", F.lit(0).cast("long"), lambda total, n: total + n - 1)
     total, of_target = (x.agg(F.sum(length)).first()[0] or 0 for x in (blocks, wanted))
     parts = max(shuffle_partitions(docs.sparkSession), (total + of_target) // PART + 1)
+    # Codes are as long as the corpus needs for one word or pair in 65,000 at most to share another's.
+    bits = min(64, 16 + max(16, (total + of_target).bit_length() + 1))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         block, sums = block.to_pylist()[0], sums.sort_by("part")
-        words, pairs, _, order, _ = _entries(block["vocabulary"], block["words"])
+        words, pairs, _, order, _ = _entries(block["vocabulary"], block["words"], bits)
         everywhere, in_target = np.zeros((2, len(order)))
         for counts, column in ((everywhere, "everywhere"), (in_target, "wanted")):
             counts[order] = np.concatenate([_unpacked(s.as_py(), np.int64) for s in sums[column]])
@@ -190,7 +193,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
         })
 
     kinds = [blocks.limit(0).select(F.explode("id")).toArrow().schema.field(0).type]
-    sums = _dealt(blocks, parts, False).unionAll(_dealt(wanted, parts, True)).groupBy("part").applyInArrow(_summed, "block long, part int, everywhere binary, wanted binary")
+    sums = _dealt(blocks, parts, bits, False).unionAll(_dealt(wanted, parts, bits, True)).groupBy("part").applyInArrow(_summed, "block long, part int, everywhere binary, wanted binary")
     scored = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, f"doc long, id {id_type}, n long, loss double")
     of_docs = scored.groupBy("doc").agg(F.first("id").alias("id"), F.sum("n").alias("n"), F.sum("loss").alias("loss"))
     return of_docs.select(F.col("id").alias(id_col), F.col("n").alias("n_tokens"), F.try_divide("loss", "n").alias("loss_difference"))
