@@ -40,6 +40,12 @@ def severity_name(rank_col) -> Column:
     return expr
 
 
+def stripped(col) -> Column:
+    """The text without white space at its ends. The end is matched only where no white
+    space stands before, so the time taken follows the length of the text."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"(?U)^\s+|(?<!\s)\s+\z", "")
+
+
 def micros(col) -> Column:
     """Microseconds since the epoch of a timestamp column."""
     return F.unix_micros(F.col(col) if isinstance(col, str) else col)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsight.functions.common import stripped
 from opsight.functions.time import utc_date, utc_floor
 
 SERIES = ["service", "instance", "metric_name"]
@@ -96,7 +97,7 @@ def curate_points(metric_points: DataFrame, catalog: DataFrame, keep: tuple = ()
         "metric_name",
         value.alias("value"),
         unit.alias("unit"),
-        F.lower(F.regexp_replace("environment", r"^\s+|\s+$", "")).alias("environment"),
+        F.lower(stripped("environment")).alias("environment"),
         "received_at",
         *keep,
     ).filter(F.col("unit").isNotNull())
@@ -111,13 +112,13 @@ def labelled_points(metric_points: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def normalize_level(col) -> Column:
-    c = F.upper(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
+    c = F.upper(stripped(col))
     return F.when(c == "WARNING", F.lit("WARN")).otherwise(c)
 
 
 def clean_message(col: str) -> Column:
     """The text without white space at its end."""
-    return F.regexp_replace(col, r"(?U)\s+\z", "")
+    return F.regexp_replace(col, r"(?U)(?<!\s)\s+\z", "")
 
 
 LOG_COLUMNS = [

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsight.functions.common import stripped
 
 DIM = 768
 # Chunks and queries that meet in one task, at most about.
@@ -60,7 +61,7 @@ def html_to_text(body: Column) -> Column:
 def clean_lines(text: Column) -> Column:
     """Lines trimmed of white space, empty lines dropped."""
     lines = F.split(text, r"\r\n|\r|\n", -1)
-    trimmed = F.transform(lines, lambda l: F.regexp_replace(l, r"(?U)^\s+|\s+$", ""))
+    trimmed = F.transform(lines, stripped)
     return F.filter(trimmed, lambda l: l != "")
 
 

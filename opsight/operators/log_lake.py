@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsight.functions.common import stripped
 from opsight.functions.time import utc_date
 from opsight.operators.curation import clean_message, normalize_level
 from opsight.operators.envelopes import numeric_value, parse_timestamp
@@ -54,7 +55,7 @@ def unify(parts: list[DataFrame], catalog: DataFrame) -> DataFrame:
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    service = F.lower(F.regexp_replace("service", r"(?U)^\s+|\s+\z", ""))
+    service = F.lower(stripped("service"))
     rows = rows.withColumns(
         {"service": F.when(service != "", service), "level": normalize_level("level"), "message": clean_message("message"), "dt": utc_date("ts")}
     )

@@ -7,13 +7,15 @@ import datetime as dt
 import json
 import os
 import re
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
 
-from opsight.operators import filters, log_lake
+from opsight.functions.common import stripped
+from opsight.operators import curation, filters, log_lake
 from opsight.plans import etl, ingest
-from opsight.sources import raw_files
+from opsight.sources import objects, raw_files
 
 
 def _files(spark, rows):
@@ -146,9 +148,31 @@ def test_filter_matches_plain_python(spark, lake):
 def test_filtered_objects_written(spark, lake, tmp_path):
     out = str(tmp_path / "zone")
     etl.run_raw_file_filter(spark, lake, out)
-    folders = [d for d in os.listdir(f"{out}/filtered") if d.startswith("output_key=")]
-    n_files = spark.read.parquet(f"{lake}/raw_files.parquet").select(raw_files.output_key("file_key")).distinct().count()
-    assert len(folders) == n_files
+    etl.run_raw_file_filter(spark, lake, out)  # a repeated run changes nothing
+    expected = {}
+    for key, body in duckdb.connect().execute(f"SELECT file_key, body FROM '{lake}/raw_files.parquet' ORDER BY arrived_at, file_key").fetchall():
+        target = key.replace("raw/", "filtered/")
+        expected[target if target != key else "filtered/" + key.split("/")[-1]] = "\n".join(json.dumps(r) for _, r in _plain_filter(body))
+    found = {str(p.relative_to(f"{out}/objects")): p.read_bytes().decode() for p in Path(f"{out}/objects").rglob("*") if p.is_file() and p.suffix != ".crc"}
+    assert found == expected and "" in found.values()
+
+
+def test_object_keys_stay_inside_the_folder(spark, tmp_path):
+    rows = spark.createDataFrame([("../../x", "a", 2), ("../../x", "b", 1), ("/y//z", None, 1)], "key string, text string, n int")
+    objects.write_objects(rows, f"file:{tmp_path}/o", ["n"])
+    assert (tmp_path / "o/%2E%2E/%2E%2E/x").read_text() == "b\na" and (tmp_path / "o/y/z").read_bytes() == b""
+
+
+def test_long_texts_take_no_stack_and_little_time(spark):
+    # Texts made up to be as hard as possible for the patterns.
+    n = 1_000_000
+    cell = '"' + "a" * n + '""' * 20_000 + ',"'
+    row = spark.createDataFrame([(cell + ",b", "x" + " " * n + "x" + " " * n, " " * n + "{" + " " * n + "\n1")], "csv string, blanks string, body string")
+    found = row.select(
+        F.transform(raw_files.csv_cells(F.col("csv")), F.length).alias("cells"), F.length(curation.clean_message("blanks")).alias("message"),
+        F.length(stripped("blanks")).alias("bare"), raw_files.sniff_format("body").alias("format"),
+    ).first()
+    assert found == ([n + 20_001, 1], n + 2, n + 2, "jsonl")
 
 
 def test_curated_lake_round_trip(spark, small_lake, tmp_path):

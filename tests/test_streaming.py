@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def test_idle_series_leave_the_history(spark, tmp_path):
     assert [r.instance for r in job.hist.read(spark, 2).collect()] == ["pod-2"]
 
 
+@pytest.mark.parametrize("jitter_s", [0, 1200])
+def test_lateness_of_a_large_backlog(spark, jitter_s):
+    # A million rows over four months in one batch, as after a long stop.
+    n = 1_000_000
+    jitter = F.pmod(F.xxhash64("id"), F.lit(jitter_s * 1_000_000 + 1))
+    rows = spark.range(n).select(F.col("id").alias("seq"), F.timestamp_micros(F.col("id") * 10_000_000 - jitter).alias("ts")).repartition(13)
+    kept = {r[0] for r in jobs.accept_in_order(rows, None).select("seq").toPandas().itertuples(index=False)}
+    times = rows.orderBy("seq").select(F.unix_micros("ts").alias("us")).toPandas().us.to_numpy()
+    before = np.maximum.accumulate(np.concatenate([[times[0]], times[:-1]]))
+    assert kept == set(np.flatnonzero(times >= before - jobs.LATE_US).tolist())
+    assert (len(kept) == n) == (jitter_s == 0)
+
+
 def test_lost_state_is_an_error(spark, tmp_path):
     state = BatchState(str(tmp_path), "open", "n bigint")
     assert state.read(spark, -1).count() == 0
