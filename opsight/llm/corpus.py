@@ -59,20 +59,35 @@ def frequent(rows: DataFrame, column: str) -> list:
     return [x["item"] for x in top if x["count"] > 1]
 
 
-def with_group_sum(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: ``value`` summed over all rows of equal ``group``, nulls being equal.
+def join_groups(rows: DataFrame, facts: DataFrame, group: str) -> DataFrame:
+    """Join stored ``rows`` to what is known of their ``group``; null is a group like others.
 
-    ``rows`` must be stored. Groups of more than a thousandth of all rows, fewer than a
-    thousand, are broadcast; the others meet in a shuffle.
+    ``facts`` are stored too, with a row ``(of, members, ...)`` per group. Groups of more
+    than a thousandth of all rows, fewer than a thousand, are broadcast; the others meet
+    in a shuffle.
     """
-    sums = stored(rows.groupBy(F.col(group).alias("of")).agg(F.sum(value).alias(name), F.count("*").alias("members")), "sums")
-    total = sums.agg(F.sum("members")).first()[0] or 0
+    total = facts.agg(F.sum("members")).first()[0] or 0
     same = F.col(group).eqNullSafe(F.col("of"))
-    large = F.broadcast(sums.where(F.col("members") > total / 1000))
-    small = sums.where(F.col("members") <= total / 1000)
+    large = F.broadcast(facts.where(F.col("members") > total / 1000))
+    small = facts.where(F.col("members") <= total / 1000)
     return rows.join(large, same).unionAll(rows.join(large, same, "left_anti").join(small, same)).drop("of", "members")
 
 
+def with_group_sum(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` summed over all of the stored ``rows`` with equal ``group``."""
+    return join_groups(rows, stored(rows.groupBy(F.col(group).alias("of")).agg(F.sum(value).alias(name), F.count("*").alias("members")), "sums"), group)
+
+
+def place_in_files() -> Column:
+    """Where a row stands in a table read from files: the number of its file, then the row in it.
+
+    Spark numbers the files of a sorted table in order, so sorting by this gives back the
+    order in which the table was written.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    return F.struct(part.alias("part"), F.col("_metadata.row_index").alias("row"))
+
+
 def text_of(col: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))

@@ -1,8 +1,9 @@
 """Cross-entropy difference: how much more a text reads like a target than like the corpus.
 
 Two models of words, each given the word before it, share one vocabulary: one is counted
-over target texts, the other over all documents. A document's score is the mean of the
-target model's loss less the corpus model's, over its words.
+over target texts, the other over all documents and brought to the target's size. A
+document's score is the mean of the target model's loss less the corpus model's, over its
+words.
 
 Texts are packed into blocks of about half a million words. Blocks deal out their counts of
 words and pairs by code, so each is summed up in one place, in one entry per block
@@ -164,6 +165,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     length = F.aggregate("size", F.lit(0).cast("long"), lambda total, n: total + n - 1)
     total, of_target = (x.agg(F.sum(length)).first()[0] or 0 for x in (blocks, wanted))
     parts = max(shuffle_partitions(docs.sparkSession), (total + of_target) // PART + 1)
+    share = min(1.0, of_target / max(total, 1))
     # Codes are as long as the corpus needs for one word or pair in 65,000 at most to share another's.
     bits = min(64, 16 + max(16, (total + of_target).bit_length() + 1))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -182,7 +184,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
         others, after = everywhere[words] - own, everywhere[before] - np.roll(own, 1)
         corpus_word = np.maximum(others, 1) / max(total, 1)
         target_word = (in_target[words] + TARGET_FROM_CORPUS * corpus_word) / (of_target + TARGET_FROM_CORPUS)
-        corpus = (everywhere[pair] - _own(doc, pair) + PAIRS_FROM_WORDS * corpus_word) / (after + PAIRS_FROM_WORDS)
+        # Counts are brought to the target's size, so that neither model is surer only because it has read more.
+        corpus = (share * (everywhere[pair] - _own(doc, pair)) + PAIRS_FROM_WORDS * corpus_word) / (share * after + PAIRS_FROM_WORDS)
         loss = np.log(corpus) - np.log((in_target[pair] + PAIRS_FROM_WORDS * target_word) / (in_target[before] + PAIRS_FROM_WORDS))
         first = np.concatenate([[0], np.cumsum(block["size"])[:-1]]).astype(int)
         loss[first] = 0

@@ -21,13 +21,14 @@ BASE = {
     "access": ("identifier", "AKIA", r"(AKIA[A-Z0-9]{16,})", None),
     "hex": ("secret", None, r"([0-9a-f]{24,})", None),
 }
+# A scheme is short, so a long run of letters isn't read again from each of them.
 WEAK = {
     "user": ("identifier", None, rf"(?i)\b(username|user|login|client_id|account){_VALUE}", lambda m, value: F.length(value) >= 3),
     "key": (
         "secret", None, r"(?<![A-Za-z0-9+/=])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/=])",
         lambda m, value: m.rlike("[a-z]") & m.rlike("[A-Z]") & m.rlike("[0-9]"),
     ),
-    "endpoint": ("endpoint", "://", r"""([A-Za-z][A-Za-z0-9+.-]*://[^\x20\x09-\x0D"'<>]+)""", None),
+    "endpoint": ("endpoint", "://", r"""([A-Za-z][A-Za-z0-9+.-]{0,30}://[^\x20\x09-\x0D"'<>]+)""", None),
 }
 KINDS = {**BASE, **WEAK}
 ORDER = {kind: n for n, kind in enumerate(KINDS)}

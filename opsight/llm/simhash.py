@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsight.llm.components import components
-from opsight.llm.corpus import numbered, stored, text_of
+from opsight.llm.corpus import join_groups, numbered, stored, text_of
 from opsight.llm.hamming import near_pairs
 
 SEED = 42
@@ -56,9 +56,9 @@ def group_by_fingerprint(rows: DataFrame, distance: int) -> DataFrame:
     first = F.min(F.struct(F.isnull("id").alias("missing"), F.col("id"), F.col("row")))
     classes = stored(rows.groupBy("print").agg(first.alias("first")), "fingerprints")
     roots = components(near_pairs(classes, distance))
-    member = classes.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    groups = member.groupBy("root").agg(F.min("first").alias("of"))
-    return member.join(groups, "root").select("print", F.col("of.id").alias("first_id"), F.col("of.row").alias("first_row"))
+    member = stored(classes.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root")), "members")
+    groups = stored(member.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("least"), F.count("*").alias("members")), "groups")
+    return join_groups(member, groups, "root").select("print", F.col("least.id").alias("first_id"), F.col("least.row").alias("first_row"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
