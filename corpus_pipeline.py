@@ -11,9 +11,10 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opsight.llm import exact_dedup, mixing, quality, sentencepieces, simhash
-from opsight.llm.corpus import stored
+from opsight.llm.corpus import place_in_files, stored
 from opsight.llm.jobs import SOURCE_WEIGHTS
 
 
@@ -38,9 +39,14 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, with the original byte at which each token starts."""
+    """Token ids of each document, with the original byte at which each token starts.
+
+    ``position`` is the document's place in the mix: sorted by it, the rows are in
+    training order, however they are stored.
+    """
     model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
-    return sentencepieces.encode_texts(docs, model.read_bytes()).drop("decoded")
+    placed = docs.select(F.struct(place_in_files().alias("position"), "doc_id").alias("doc"), "text")
+    return sentencepieces.encode_texts(placed, model.read_bytes(), id_col="doc").select("doc.*", "ids", "starts")
 
 
 STAGES = [
