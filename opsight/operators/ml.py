@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 EULER = 0.5772156649015329
+FOREST_SCHEMA = "tree int, node long, feature int, threshold double, left long, right long, size long"
 
 
 def avg_path(n: float) -> float:
@@ -126,29 +127,29 @@ def _score_isolation(features: list[str], forest: dict, per_tree: int, out_cols:
     return score
 
 
+def fit_isolation_forest(rows: DataFrame, features: list[str], key_cols: list[str], trees: int = 100, per_tree: int = 256, seed: int = 42, total: int | None = None) -> DataFrame:
+    """The nodes of an isolation forest: at most ``trees`` x 2 ``per_tree`` rows, whatever the data size."""
+    sample = hash_sample(rows.select(*key_cols, *features), key_cols, trees, per_tree, seed, total)
+    return sample.groupBy("tree").applyInPandas(_fit_isolation_tree(features, per_tree, seed), FOREST_SCHEMA)
+
+
+def score_isolation_forest(rows: DataFrame, nodes: pd.DataFrame, features: list[str], per_tree: int = 256) -> DataFrame:
+    """``rows`` without their features, with the ``score`` in (0, 1] that a fitted forest gives them."""
+    forest = {}
+    for t, g in nodes.sort_values(["tree", "node"]).groupby("tree"):
+        forest[int(t)] = tuple(g[c].to_numpy(kind) for c, kind in (("feature", np.int64), ("threshold", float), ("left", np.int64), ("right", np.int64), ("size", np.int64)))
+    kept = [f for f in rows.schema.fields if f.name not in features]
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "score double"])
+    return rows.mapInPandas(_score_isolation(features, forest, per_tree, [f.name for f in kept]), schema)
+
+
 def isolation_forest(
     spark: SparkSession, rows: DataFrame, features: list[str], key_cols: list[str], trees: int = 100, per_tree: int = 256, seed: int = 42
 ) -> DataFrame:
     """Isolation forest scores (Liu et al., 2008) in (0, 1] for every row."""
-    n = rows.count()
-    sample = hash_sample(rows.select(*key_cols, *features), key_cols, trees, per_tree, seed, n)
-    schema = "tree int, node long, feature int, threshold double, left long, right long, size long"
-    fitted = sample.groupBy("tree").applyInPandas(_fit_isolation_tree(features, per_tree, seed), schema)
-    # The forest holds at most trees x (2 x per_tree) nodes, whatever the data size.
-    pdf = fitted.toPandas().sort_values(["tree", "node"])
-    forest = {}
-    for t, g in pdf.groupby("tree"):
-        forest[int(t)] = (
-            g["feature"].to_numpy(np.int64),
-            g["threshold"].to_numpy(float),
-            g["left"].to_numpy(np.int64),
-            g["right"].to_numpy(np.int64),
-            g["size"].to_numpy(np.int64),
-        )
-    out_cols = [c for c in rows.columns if c not in features]
-    fields = [f for f in rows.schema.fields if f.name in out_cols]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", score double"
-    return rows.mapInPandas(_score_isolation(features, forest, min(per_tree, max(n, 1)), out_cols), schema)
+    total = rows.count()
+    nodes = fit_isolation_forest(rows, features, key_cols, trees, per_tree, seed, total).toPandas()
+    return score_isolation_forest(rows, nodes, features, min(per_tree, max(total, 1)))
 
 
 def _rcf_fn(dims: int, per_tree: int, seed: int):

@@ -1,13 +1,9 @@
-"""Exact continuous percentiles without gathering a group into one task.
-
-Spark's exact ``percentile`` merges every distinct value of a group in one
-buffer, which does not scale when one group (a day, a busy service-hour) holds
-a large share of the data. Here each target rank is located by histogram
-refinement instead: per group, counts per value bucket give the bucket that
-holds the rank; the rows of that bucket only are counted again in finer
-buckets; and the rows of the final, narrow bucket are ranked exactly (a
-bucket whose values are all equal needs no ranking). Every step is a filter
-and a grouped count, so no task holds more than one narrow bucket of a group.
+"""Exact percentiles without gathering a group's rows in one place.
+
+Spark's exact ``percentile`` merges every distinct value of a group in one buffer. Here
+rows are first reduced to counts per value, in parts before the shuffle; a running sum over
+the sorted values then finds those at the wanted ranks. Sorting spills to disk, so no
+group has to fit in memory.
 """
 
 from __future__ import annotations
@@ -16,42 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float], bins: int = 4096, levels: int = 2) -> DataFrame:
-    """Continuous (linearly interpolated) percentiles ``p_<i>`` of ``value``
-    per ``keys`` group, for each fraction in ``qs``; nulls are ignored."""
-    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    stats = v.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    # Target ranks (0-based): floor and ceil of (n - 1) q for every fraction.
-    tq = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(qs)]))
-    t = stats.select(*keys, "_n", "_min", "_max", tq.alias("_t")).select(*keys, "_n", "_min", "_max", "_t.qi", "_t.q")
-    t = t.withColumn("_h", (F.col("_n") - 1) * F.col("q"))
-    ranks = t.select(*keys, "qi", "_min", "_max", F.explode(F.array_distinct(F.array(F.floor("_h").cast("bigint"), F.ceil("_h").cast("bigint")))).alias("rank"))
-    # Each target carries the value range still to search and the number of
-    # group rows below it.
-    state = ranks.select(*keys, "qi", "rank", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), F.lit(0).cast("bigint").alias("_below"))
-    for _ in range(levels):
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-        cand = v.join(state, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        b = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(bins - 1))).otherwise(F.lit(0))
-        hist = cand.groupBy(*keys, "qi", "rank", "_lo", "_hi", "_below", b.cast("bigint").alias("_b")).agg(
-            F.count("*").alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
-        )
-        w = Window.partitionBy(*keys, "qi", "rank").orderBy("_b")
-        hist = hist.withColumn("_cum", F.col("_below") + F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        hit = hist.filter((F.col("_cum") - F.col("_c") <= F.col("rank")) & (F.col("rank") < F.col("_cum")))
-        state = hit.select(
-            *keys, "qi", "rank", F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"), (F.col("_cum") - F.col("_c")).alias("_below")
-        )
-    done = state.filter(F.col("_lo") == F.col("_hi")).select(*keys, "qi", "rank", F.col("_lo").alias("_val"))
-    open_ = state.filter(F.col("_lo") < F.col("_hi"))
-    rows = v.join(open_, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    wr = Window.partitionBy(*keys, "qi", "rank").orderBy("_v")
-    ranked = rows.withColumn("_r", F.col("_below") + F.row_number().over(wr) - 1).filter(F.col("_r") == F.col("rank"))
-    vals = done.unionByName(ranked.select(*keys, "qi", "rank", F.col("_v").alias("_val")))
-    per = t.join(vals.withColumnRenamed("rank", "_rank"), [*keys, "qi"])
-    frac = F.col("_h") - F.floor("_h")
-    lo = F.min(F.when(F.col("_rank") == F.floor("_h"), F.col("_val")))
-    hi = F.max(F.when(F.col("_rank") == F.ceil("_h"), F.col("_val")))
-    g = per.groupBy(*keys, "qi").agg((lo + F.first(frac) * (hi - lo)).alias("_p"))
-    wide = g.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("_p"))).alias(f"p_{i}") for i in range(len(qs))])
-    return wide
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float], continuous: bool = True) -> DataFrame:
+    """Percentiles ``p_<i>`` of ``value`` per ``keys`` group, for each fraction in ``qs``;
+    nulls are ignored.
+
+    Continuous percentiles interpolate between the two nearest values. Others are the
+    smallest value that at least that share of the group doesn't exceed.
+    """
+    counts = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()).groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns({"_upto": F.sum("_c").over(group.orderBy("_v")), "_n": F.sum("_c").over(group)})
+
+    def at(rank):
+        """The value at a rank counted from 0."""
+        return F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+
+    found = []
+    for i, q in enumerate(qs):
+        place = (F.col("_n") - 1) * F.lit(float(q)) if continuous else F.greatest(F.ceil(F.col("_n") * F.lit(float(q))) - 1, F.lit(0))
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.first(place - F.floor(place))
+        found.append((low + part * (high - low)).alias(f"p_{i}"))
+    return ranked.groupBy(*keys).agg(*found)

@@ -141,22 +141,24 @@ SIGNATURES = [
 ]
 
 
+def signatures_in(message: str, signatures=None) -> Column:
+    """The known signatures in a message, with cause and action; none in a null message."""
+    hits = []
+    for name, texts, cause, action in signatures or SIGNATURES:
+        found = F.lit(False)
+        for text in texts:
+            found = found | F.contains(F.lower(F.col(message)), F.lit(text.lower()))
+        hits.append(F.when(found, F.struct(F.lit(name).alias("signature"), F.lit(cause).alias("cause"), F.lit(action).alias("action"))))
+    return F.array_compact(F.array(*hits))
+
+
 def match_signatures(logs: DataFrame, signatures=None) -> DataFrame:
     """One row per log line and matching known signature, with cause and action.
 
     Signatures are few and fixed, so matching is a projection plus explode:
     no join and no shuffle.
     """
-    signatures = signatures or SIGNATURES
-    msg = F.lower(F.col("message"))
-    hits = []
-    for name, texts, cause, action in signatures:
-        cond = None
-        for t in texts:
-            c = F.contains(msg, F.lit(t.lower()))
-            cond = c if cond is None else (cond | c)
-        hits.append(F.when(cond, F.struct(F.lit(name).alias("signature"), F.lit(cause).alias("cause"), F.lit(action).alias("action"))))
-    base = logs.filter(F.col("message").isNotNull()).select("log_id", "service", "ts", F.array_compact(F.array(*hits)).alias("_hits"))
+    base = logs.filter(F.col("message").isNotNull()).select("log_id", "service", "ts", signatures_in("message", signatures).alias("_hits"))
     return base.select("log_id", "service", "ts", F.explode("_hits").alias("_h")).select(
         "log_id", "service", "ts", "_h.signature", "_h.cause", "_h.action"
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from opsight.functions.time import utc_floor, utc_hour_of_day
 from opsight.operators import curation, decision, detection, ml, timeseries
 from opsight.operators.curation import labelled_points
+from opsight.operators.pod_minutes import METRICS
 from opsight.plans import base
 from opsight.sources.tables import read
 
-METRICS = ["cpu_usage", "memory_usage", "latency_p95", "request_rate", "error_count"]
 
 
 def series_decomposition(spark: SparkSession, root: str) -> DataFrame:

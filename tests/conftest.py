@@ -57,6 +57,8 @@ def _norm(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = s.astype("datetime64[us]")
+        elif df[c].dtype == "boolean":
+            df[c] = df[c].astype(object).where(df[c].notna(), None)
         elif df[c].dtype == object:
             df[c] = df[c].map(
                 lambda v: str([x for x in v])
