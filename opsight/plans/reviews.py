@@ -1,10 +1,10 @@
-"""Review jobs on request logs: changes to roll back, errors without explanation, latency reports."""
+"""Reviews and reports: changes to roll back, errors without explanation, latency, traffic ahead."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsight.operators import reviews
+from opsight.operators import forecast, reviews
 from opsight.plans import base
 from opsight.session import scratch_path
 from opsight.sources.tables import read
@@ -30,3 +30,8 @@ def latency_rollup(spark: SparkSession, root: str, summaries: str | None = None)
     hourly = reviews.latency_summaries(base.logs(spark, root))
     hourly.write.mode("overwrite").parquet(path)
     return reviews.latency_rollup(spark.read.schema(hourly.schema).parquet(path), read(spark, root, "service_catalog"))
+
+
+def traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each balancer's traffic for the coming week, with a backtest on the last one."""
+    return forecast.weekly_forecast(read(spark, root, "traffic_counts"))

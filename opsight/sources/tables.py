@@ -20,6 +20,7 @@ TABLES = (
     "fault_reviews",
     "remedy_outcomes",
     "kb_pages",
+    "traffic_counts",
     "service_catalog",
     "oncall_shifts",
     "ops_calendar",
