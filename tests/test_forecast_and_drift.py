@@ -29,7 +29,8 @@ def test_backtest_ignores_the_week_it_predicts(spark):
     )
     changed = traffic.withColumn("requests", F.when(F.col("n") >= 2 * forecast.WEEK, 0).otherwise(F.col("requests")))
     first, second = (forecast.weekly_forecast(t).filter("not future").select("service", "bucket_start", "predicted") for t in (traffic, changed))
-    assert first.exceptAll(second).count() == 0 and {r.service for r in first.select("service").distinct().collect()} == {"a"}
+    first, second = (sorted(map(tuple, x.collect())) for x in (first, second))
+    assert first == second and {service for service, *_ in first} == {"a"}
     assert forecast.weekly_forecast(traffic).filter("future and service = 'b' and predicted = 5").count() == forecast.WEEK
     assert forecast.weekly_forecast(traffic.limit(0)).count() == 0
 
