@@ -37,9 +37,18 @@ def write_curated(points: DataFrame, path: str, partitions: tuple = ("dt", "serv
 
 def register_lake(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Register a partitioned Parquet folder as a catalog table and discover its
-    partitions, so it can be queried with SQL by name."""
+    partitions, so it can be queried with SQL by name.
+
+    The table has the columns of all partitions: one that the lake gained since the
+    last call is added, and is null in older partitions.
+    """
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
+    else:
+        known = set(spark.table(name).columns)
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.option("mergeSchema", "true").parquet(path).schema if f.name not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
