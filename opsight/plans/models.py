@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.time import utc_floor, utc_hour_of_day
-from opsight.operators import curation, decision, detection, ml, timeseries
+from opsight.operators import curation, decision, density, detection, ml, timeseries
 from opsight.operators.curation import labelled_points
 from opsight.operators.pod_minutes import METRICS
 from opsight.plans import base
 from opsight.sources.tables import read
 
+POSITION = ["cpu_usage", "memory_usage", "latency_p95"]
 
 
 def series_decomposition(spark: SparkSession, root: str) -> DataFrame:
@@ -102,3 +103,16 @@ def anomaly_kmeans_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
 def anomaly_dbscan_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Density clusters in time of each service's confirmed anomalies."""
     return ml.dbscan_time(_flagship_confirmed(spark, root), 5.0, 3)
+
+
+def pod_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each complete pod-minute with the logarithms of its CPU, memory and latency."""
+    rows = _pod_minutes(spark, root).dropna(subset=METRICS)
+    return rows.select("service", "instance", "minute", *[F.log1p(m).alias(m) for m in POSITION])
+
+
+def pod_behaviour_modes(spark: SparkSession, root: str, eps: float = 0.1, min_pts: int = 10) -> DataFrame:
+    """The operating modes of each service, as density clusters of its pod-minutes by CPU,
+    memory and latency together. Pod-minutes without a mode are unusual."""
+    found = density.density_clusters(pod_positions(spark, root), "service", ["minute", "instance"], POSITION, eps, min_pts)
+    return found.select("service", "instance", "minute", "is_core", F.col("cluster").alias("mode"))
