@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsight.session import checkpoint_root
+from opsight.session import stored
 
 # Distances that differ from the limit by less may count either way.
 TOLERANCE = 1e-9
@@ -57,9 +57,9 @@ def _linked_cells(cores: DataFrame, near: DataFrame, group: str, dims: int, side
         gaps = [F.greatest(F.lit(0.0), F.col(f"a.lo{i}") - F.col(f"b.hi{i}"), F.col(f"b.lo{i}") - F.col(f"a.hi{i}")) for i in range(dims)]
         apart = [F.col("a.one")[i] - F.col("b.one")[i] for i in range(dims)]
         pairs = left.join(a, [group, "cell", "in_a"]).join(b, [group, "other", "in_b"]).filter(_length(gaps) <= eps)
-        pairs = pairs.select(*keys, F.col("a.box").alias("in_a"), F.col("b.box").alias("in_b"), (_length(apart) <= eps).alias("linked")).checkpoint()
+        pairs = stored(pairs.select(*keys, F.col("a.box").alias("in_a"), F.col("b.box").alias("in_b"), (_length(apart) <= eps).alias("linked")), "density")
         found.append(pairs.filter("linked").select(*keys).distinct())
-        left = pairs.drop("linked").join(found[-1], keys, "left_anti").checkpoint()
+        left = stored(pairs.drop("linked").join(found[-1], keys, "left_anti"), "density")
     return reduce(DataFrame.unionAll, found) if found else left.select(*keys)
 
 
@@ -76,7 +76,7 @@ def _roots(links: DataFrame) -> DataFrame:
         moved = True
         while moved:
             further = up.select(F.col("node").alias("root"), F.col("root").alias("_next"))
-            up = up.join(further, "root", "left").select("node", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")).checkpoint()
+            up = stored(up.join(further, "root", "left").select("node", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")), "density")
             moved = not up.filter("_moved").isEmpty()
             up = up.drop("_moved")
 
@@ -86,7 +86,7 @@ def _roots(links: DataFrame) -> DataFrame:
 
         roots = up if roots is None else top(roots, "root").unionByName(up.join(roots, "node", "left_anti"))
         ends = top(top(links, "a"), "b")
-        links = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct().checkpoint()
+        links = stored(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct(), "density")
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
@@ -100,15 +100,14 @@ def density_clusters(rows: DataFrame, group: str, ids: list[str], features: list
     smallest cluster among their neighbouring cores, null if there is none. Rows with a
     null or non-finite feature are no neighbours of any row.
     """
-    checkpoint_root(rows.sparkSession)
     dims, keys, here = len(features), [group, *ids], [group, "cell"]
     side = eps / math.sqrt(dims)
     placed = reduce(lambda a, b: a & b, [F.coalesce(F.abs(F.col(f).cast("double")) < float("inf"), F.lit(False)) for f in features])
     x = F.when(placed, F.array(*[F.col(f).cast("double") for f in features]))
-    every = rows.select(*keys, x.alias("x")).withColumn("cell", F.transform("x", lambda v: F.floor(v / F.lit(side)))).checkpoint()
+    every = stored(rows.select(*keys, x.alias("x")).withColumn("cell", F.transform("x", lambda v: F.floor(v / F.lit(side)))), "density")
     at = every.filter("x is not null")
-    cells = at.groupBy(*here).agg(F.count("*").alias("_n")).checkpoint()
-    near = _near_cells(cells, group, dims).checkpoint()
+    cells = stored(at.groupBy(*here).agg(F.count("*").alias("_n")), "density")
+    near = stored(_near_cells(cells, group, dims), "density")
 
     def meetings(asking: DataFrame, others: DataFrame) -> DataFrame:
         """Each asking row with each of the others that is its neighbour."""
@@ -119,10 +118,10 @@ def density_clusters(rows: DataFrame, group: str, ids: list[str], features: list
     thin = at.join(cells.filter(F.col("_n") < min_pts), here).drop("_n")
     counts = meetings(thin, at).groupBy(*keys).agg((F.count("*") >= min_pts).alias("is_core"))
     crowded = at.join(cells.filter(F.col("_n") >= min_pts), here, "left_semi").withColumn("is_core", F.lit(True))
-    marked = crowded.unionByName(thin.join(counts, keys)).checkpoint()
+    marked = stored(crowded.unionByName(thin.join(counts, keys)), "density")
     cores = marked.filter("is_core").drop("is_core")
 
-    first = cores.groupBy(*here).agg(F.min(F.struct(*ids)).alias("_first")).checkpoint()
+    first = stored(cores.groupBy(*here).agg(F.min(F.struct(*ids)).alias("_first")), "density")
     held = first.select(*here)
     near_cores = near.join(held, here, "left_semi").join(held.withColumnRenamed("cell", "other"), [group, "other"], "left_semi")
     links = _linked_cells(cores, near_cores, group, dims, side, eps)
@@ -131,7 +130,7 @@ def density_clusters(rows: DataFrame, group: str, ids: list[str], features: list
     joined = first.withColumn("node", node("cell")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     order = Window.partitionBy(group).orderBy("_first")
     numbers = joined.groupBy(group, "root").agg(F.min("_first").alias("_first")).select("root", F.row_number().over(order).alias("cluster"))
-    clusters = joined.join(numbers, "root").select(*here, "cluster").checkpoint()
+    clusters = stored(joined.join(numbers, "root").select(*here, "cluster"), "density")
 
     edge = marked.filter("not is_core")
     beside = meetings(edge, cores).join(clusters.withColumnRenamed("cell", "other"), [group, "other"]).groupBy(*keys).agg(F.min("cluster").alias("cluster"))
