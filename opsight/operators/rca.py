@@ -164,28 +164,57 @@ def match_signatures(logs: DataFrame, signatures=None) -> DataFrame:
     )
 
 
+def _latest_before(asked: DataFrame, past: DataFrame, keys: list[str], k: int, block_hours: int = 24) -> DataFrame:
+    """``(incident_id, past)``: the ``k`` latest past incidents with the same ``keys`` that
+    were opened before each asked one (ties to the smaller id).
+
+    Each key's history is cut into blocks of time, which hand on their last ``k``, so one
+    that most incidents share is spread over many tasks.
+    """
+    block = lambda us: F.floor(F.col(us) / F.lit(block_hours * 3_600_000_000))
+    here = [*keys, "_blk"]
+
+    def last_rows(order: Window) -> Column:
+        return F.array_compact(F.array("_past", *[F.lag("_past", n).over(order) for n in range(1, k)]))
+
+    wp = Window.partitionBy(*here).orderBy("_us", F.col("_past.past_incident_id").desc())
+    p = past.withColumn("_blk", block("_us")).withColumns({"_run": last_rows(wp), "_end": F.lead("_us").over(wp).isNull()})
+    events = asked.select(*keys, "_us", block("_us").alias("_blk"), "incident_id", F.lit(0).alias("_kind")).unionByName(
+        p.select(*here, "_us", "_run", F.lit(1).alias("_kind"), F.col("_past.past_incident_id").alias("_id")), allowMissingColumns=True
+    )
+    wb = Window.partitionBy(*keys).orderBy("_blk")
+    ends = p.filter("_end").select(*here, "_run")
+    ends = ends.select(*here, F.slice(F.flatten(F.array_compact(F.array("_run", *[F.lag("_run", n).over(wb) for n in range(1, k)]))), 1, k).alias("_upto"))
+    earlier = F.last("_upto", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = asked.select(*keys, block("_us").alias("_blk")).distinct().join(ends, here, "full").withColumn("_earlier", earlier).drop("_upto")
+    # An incident asked about comes before past ones of the same instant.
+    we = Window.partitionBy(*here).orderBy("_us", "_kind", F.col("_id").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    now = events.withColumn("_run", F.last("_run", ignorenulls=True).over(we)).filter("_kind = 0").join(blocks, here)
+    return now.select("incident_id", F.explode(F.slice(F.flatten(F.array_compact(F.array("_run", "_earlier"))), 1, k)).alias("past"))
+
+
 def similar_incidents(incidents: DataFrame, past: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` past incidents opened before each incident whose symptom sets
     are most alike (Jaccard over metric names), preferring the same service,
-    then the latest. Pairs are found through shared symptoms, never all pairs."""
-    cur = incidents.select("incident_id", "service", "started_at", F.array_distinct("metrics").alias("_a"))
-    kinds = F.array_distinct(
-        F.filter(F.transform("symptoms", lambda s: F.substring_index(s, ":", 1)), lambda x: x != "log")
-    )
+    then the latest.
+
+    Many incidents share few distinct symptom sets, so only those are compared. For each
+    set like its own, an incident then looks up the latest ones before it, of its service
+    and of any, instead of meeting the whole history.
+    """
+    cur = incidents.select("incident_id", "service", F.unix_micros("started_at").alias("_us"), F.array_sort(F.array_distinct("metrics")).alias("_a"))
+    kinds = F.array_sort(F.array_distinct(F.filter(F.transform("symptoms", lambda s: F.substring_index(s, ":", 1)), lambda x: x != "log")))
     pst = past.select(
-        F.col("incident_id").alias("past_incident_id"),
-        F.col("service").alias("past_service"),
-        "opened_at",
-        "root_cause",
-        "resolution",
-        kinds.alias("_b"),
+        "service", kinds.alias("_b"), F.unix_micros("opened_at").alias("_us"),
+        F.struct(F.col("incident_id").alias("past_incident_id"), F.col("service").alias("past_service"), "opened_at", "root_cause", "resolution", kinds.alias("_b")).alias("_past"),
     )
-    ca = cur.select("incident_id", F.explode("_a").alias("sym"))
-    pb = pst.select("past_incident_id", F.explode("_b").alias("sym"))
-    inter = ca.join(pb, "sym").groupBy("incident_id", "past_incident_id").agg(F.count("*").alias("_i"))
-    j = inter.join(cur, "incident_id").join(pst, "past_incident_id").filter(F.col("opened_at") < F.col("started_at"))
-    sim = F.col("_i") / (F.size("_a") + F.size("_b") - F.col("_i"))
-    j = j.withColumn("similarity", sim.cast("double")).filter(F.col("similarity") > 0)
+    a, b = cur.select("_a").distinct(), pst.select("_b").distinct()
+    shared = a.select("_a", F.explode("_a").alias("_s")).join(b.select("_b", F.explode("_b").alias("_s")), "_s").groupBy("_a", "_b").agg(F.count("*").alias("_i"))
+    alike = shared.select("_a", "_b", (F.col("_i") / (F.size("_a") + F.size("_b") - F.col("_i"))).alias("similarity"))
+    asked = cur.join(alike, "_a")
+    found = _latest_before(asked, pst, ["_b"], k).unionByName(_latest_before(asked, pst, ["_b", "service"], k)).distinct()
+    own = cur.select("incident_id", "service", "_a")
+    j = found.select("incident_id", "past.*").join(own, "incident_id").join(alike, ["_a", "_b"])
     w = Window.partitionBy("incident_id").orderBy(
         F.col("similarity").desc(),
         F.when(F.col("past_service") == F.col("service"), 0).otherwise(1),
