@@ -125,10 +125,10 @@ def service_health(incidents: DataFrame, reach: DataFrame, catalog: DataFrame) -
         F.when(F.col("direction") == "upstream", 2).otherwise(1).alias("_rank"),
     )
     ranks = failing.unionByName(near).groupBy("hour", "service").agg(F.max("_rank").alias("_rank"))
-    # Every catalog service is listed in every active hour: the (bounded)
-    # catalog is exploded into each hour row.
-    services = [r["service"] for r in catalog.select("service").collect()]
-    grid = act.select("hour").distinct().select("hour", F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
+    # Every catalog service is listed in every active hour, from one row with all of them.
+    every = catalog.groupBy(F.lit(1).alias("_all")).agg(F.collect_set("service").alias("_services"))
+    hours = act.select("hour", F.lit(1).alias("_all")).distinct()
+    grid = hours.join(every, "_all").select("hour", F.explode("_services").alias("service"))
     j = grid.join(ranks, ["hour", "service"], "left")
     r = F.coalesce("_rank", F.lit(0))
     state = F.element_at(F.array(*[F.lit(s) for s in HEALTH_STATES]), r + 1)
