@@ -211,11 +211,12 @@ def dense(sparse: DataFrame, docs: DataFrame, keys: list[str], dim: int = DIM) -
     return j.select(*keys, vec.alias("embedding"))
 
 
-def embed(chunks: DataFrame, dim: int = DIM) -> DataFrame:
-    """768-dimension hashed TF-IDF vector per chunk, scaled to unit length."""
-    keys = ["page_id", "chunk_no"]
+def embed(chunks: DataFrame, dim: int = DIM, keys: tuple = ("page_id", "chunk_no"), corpus: DataFrame | None = None) -> DataFrame:
+    """768-dimension hashed TF-IDF vector per chunk, scaled to unit length. Words are
+    weighed by how few chunks of ``corpus`` have them, by default ``chunks`` itself."""
+    keys = list(keys)
     counts = bucket_counts(chunks, keys, dim=dim)
-    idf, _ = idf_table(counts, keys)
+    idf, _ = idf_table(counts if corpus is None else bucket_counts(corpus, keys, dim=dim), keys)
     return dense(sparse_weights(counts, idf, keys), chunks, keys, dim)
 
 

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from opsight.functions.common import latest_per_key
 from opsight.operators import alerting, envelopes, feedback, knowledge
 from opsight.plans import base, knowledge as knowledge_jobs, learning, response, rules
+from opsight.session import stored
 from opsight.sources.lake import add_rows, stored_rows, write_results
 from opsight.sources.tables import read
 
+# What is stored of each chunk, beside its key and vector.
+CHUNK = ["page_id", "title", "section", "text", "words", "url", "author", "labels", "services"]
+
 
 def dispatch_alerts(spark: SparkSession, root: str, outbox: str, suppressed: str) -> None:
     """Add new alerts to the outbox, by incident and channel, and the suppressed
@@ -34,8 +38,25 @@ def record_rule_firings(spark: SparkSession, root: str, results: str, events: st
     write_results(fired.filter("log_event").select("fired_at", "service", F.lit("WARN").alias("level"), text.alias("message")), events, "fired_at")
 
 
+def _add_chunks(found: DataFrame, path: str) -> None:
+    """Add the chunks that the table at ``path`` doesn't have, each with its vector.
+
+    ``source`` names the page or incident that a chunk is from. Words are weighed by the
+    newest chunks of every source, old and new; vectors stored earlier stay as they are.
+    """
+    keys = ["source", "version", "chunk_no"]
+    before = stored_rows(found.sparkSession, path, found.schema).select(*keys, "text")
+    new = stored(found.join(before.select(*keys), keys, "left_anti").select(*found.columns), "chunks")
+    every = before.unionByName(new.select(*keys, "text"))
+    newest = every.groupBy("source").agg(F.max("version").alias("version"))
+    vectors = knowledge.embed(new, keys=keys, corpus=every.join(newest, ["source", "version"]))
+    # Stored before it is added: the table can't be read while it is written.
+    stored(new.join(vectors, keys).select(*found.columns, "embedding"), "vectors").write.mode("append").parquet(path)
+
+
 def update_knowledge_base(spark: SparkSession, root: str, chunks: str, edges: str, versions: str) -> None:
-    """Chunk the pages whose text changed since the last run, and add new graph edges.
+    """Chunk and embed the pages whose text changed since the last run, with their
+    metadata, and add new graph edges.
 
     Chunks carry their page version, so earlier ones stay as history; ``versions``
     remembers what has been chunked.
@@ -44,16 +65,24 @@ def update_knowledge_base(spark: SparkSession, root: str, chunks: str, edges: st
     done = stored_rows(spark, versions, "page_id bigint, version bigint, body_hash string")
     last = latest_per_key(done, ["page_id"], [F.desc("version")]).select("page_id", "body_hash")
     todo = pages.join(last, ["page_id", "body_hash"], "left_anti")
-    cut = knowledge.chunk(knowledge.extract_text(todo)).join(todo.select("page_id", "version"), "page_id")
-    add_rows(cut, chunks, ["page_id", "version", "chunk_no"])
+    about = knowledge.doc_metadata(todo, read(spark, root, "service_catalog")).select("page_id", "version", "title", "url", "author", "labels", "services")
+    source = F.concat(F.lit("page "), F.col("page_id").cast("string")).alias("source")
+    _add_chunks(knowledge.chunk(knowledge.extract_text(todo)).join(about, "page_id").select(source, "version", "chunk_no", *CHUNK), chunks)
     add_rows(knowledge_jobs.knowledge_graph_edges(spark, root), edges, ["src_type", "src", "rel", "dst_type", "dst"])
     # Last, so pages of a run that failed are chunked again.
-    add_rows(todo.select("page_id", "version", "body_hash"), versions, ["page_id", "version"])
-
-
-def add_resolved_incidents(spark: SparkSession, root: str, documents: str) -> None:
-    """Add the documents of newly resolved incidents to the knowledge base."""
-    add_rows(knowledge_jobs.resolved_incident_docs(spark, root), documents, ["incident_id"])
+    add_rows(stored(todo.select("page_id", "version", "body_hash"), "versions"), versions, ["page_id", "version"])
+
+
+def add_resolved_incidents(spark: SparkSession, root: str, chunks: str) -> None:
+    """Add what newly resolved incidents taught to the chunks of the knowledge base."""
+    docs = knowledge_jobs.resolved_incident_docs(spark, root)
+    cut = knowledge.chunk(docs.select(F.col("incident_id").alias("page_id"), "text")).withColumnRenamed("page_id", "source")
+    about = docs.select(F.col("incident_id").alias("source"), F.col("incident_id").alias("title"), F.array("service").alias("services"))
+    none = {"page_id": "bigint", "url": "string", "author": "string"}
+    rows = cut.join(about, "source").withColumns({n: F.lit(None).cast(t) for n, t in none.items()} | {
+        "version": F.lit(1).cast("bigint"), "labels": F.array(F.lit("resolved incident")),
+    })
+    _add_chunks(rows.select("source", "version", "chunk_no", *CHUNK), chunks)
 
 
 def publish_cpu_limit(spark: SparkSession, root: str, settings: str, version: int) -> None:

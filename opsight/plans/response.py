@@ -3,11 +3,14 @@ ranking, alert routing, suppression, payloads and delivery."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsight.operators import alerting, decision, knowledge, rca, topology
 from opsight.plans import base
+from opsight.session import stored
 from opsight.sources.tables import read
 
 
@@ -153,6 +156,32 @@ def _enriched(spark, root, inc=None):
     return alerting.enrich_alerts(inc, read(spark, root, "oncall_shifts"), _runbooks(spark, root), _causes(spark, root, inc))
 
 
+LIVE_CONTEXT = (
+    "incident_id string, oncall string, runbook_url string, top_cause string, change_id bigint, change_kind string, "
+    "minutes_since_change double, log_lines array<string>"
+)
+
+
+def live_context(spark: SparkSession, root: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """What explains incidents as they close: a function of them and of all incidents
+    around, that returns ``LIVE_CONTEXT`` rows with the person on call, runbook, likely
+    cause, latest change and first error lines. Each call reads the logs, changes and
+    shifts known by then; runbooks are looked up once."""
+    runbooks = stored(_runbooks(spark, root), "runbooks")
+
+    def explain(closed: DataFrame, around: DataFrame) -> DataFrame:
+        changes = rca.recent_changes(around, read(spark, root, "change_events"))
+        causes = rca.rank_causes(around, _reach(spark, root), changes)
+        lines = rca.log_snippets(closed, base.logs(spark, root), n=3).groupBy("incident_id").agg(
+            F.array_sort(F.collect_list(F.struct("rank", "message"))).getField("message").alias("log_lines")
+        )
+        change = changes.select("incident_id", "change_id", F.col("kind").alias("change_kind"), F.col("minutes_before").alias("minutes_since_change"))
+        known = alerting.enrich_alerts(closed, read(spark, root, "oncall_shifts"), runbooks, causes)
+        return known.join(change, "incident_id", "left").join(lines, "incident_id", "left").withColumn("log_lines", F.coalesce("log_lines", F.array().cast("array<string>")))
+
+    return explain
+
+
 def oncall_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """On-call person, newest runbook link and top cause per incident."""
     return _enriched(spark, root)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from opsight.plans import outputs
+from opsight.plans import knowledge, outputs
+from opsight.sources.tables import read
 
 JOBS = {
     "alerts": (outputs.dispatch_alerts, 2),
@@ -38,3 +40,27 @@ def test_model_is_saved_with_its_scores(spark, lake, tmp_path):
     scored = outputs.train_false_positive_model(spark, lake, f"{tmp_path}/models", 3)
     assert scored.filter("probability between 0 and 1").count() == scored.count() > 0
     assert spark.read.json(f"{tmp_path}/models/version=3/scores").count() == 3
+
+
+def test_chunk_table_follows_pages_and_incidents(spark, small_lake, tmp_path):
+    lake, table = f"{tmp_path}/lake", f"{tmp_path}/chunks"
+    for name in ("service_catalog", "past_incidents", "incident_feedback"):
+        read(spark, small_lake, name).write.parquet(f"{lake}/{name}.parquet")
+    pages = read(spark, small_lake, "kb_pages").filter("version = 1")
+    first = pages.orderBy("page_id").first().page_id
+    # One page gains a version, made up for the test.
+    edited = pages.filter(F.col("page_id") == first).withColumns({"version": F.lit(2).cast("bigint"), "format": F.lit("markdown"), "body": F.lit("# New\nrestart the zebra")})
+    pages.write.parquet(f"{lake}/kb_pages.parquet")
+    run = lambda: outputs.update_knowledge_base(spark, lake, table, f"{tmp_path}/edges", f"{tmp_path}/versions")
+    run()
+    before = spark.read.parquet(table).count()
+    edited.write.mode("append").parquet(f"{lake}/kb_pages.parquet")
+    run()
+    new = spark.read.parquet(table).filter("version = 2").collect()
+    assert [(r.page_id, r.section, r.text) for r in new] == [(first, "New", "restart the zebra")] and new[0].url
+    outputs.add_resolved_incidents(spark, lake, table)
+    rows = spark.read.parquet(table).collect()
+    documents = {r.incident_id: r.text for r in knowledge.resolved_incident_docs(spark, lake).collect()}
+    assert {r.source: r.text for r in rows if r.page_id is None} == documents and documents
+    assert len(rows) == before + 1 + len(documents)
+    assert all(sum(x * x for x in r.embedding) == pytest.approx(1, abs=1e-5) for r in rows)

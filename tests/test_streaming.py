@@ -11,6 +11,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from opsight.operators import alerting
+from opsight.plans import base, response
 from opsight.streaming import jobs
 from opsight.streaming.state import BatchState
 
@@ -101,3 +103,37 @@ def test_error_budget_equals_a_loop_over_the_logs(spark, tmp_path):
         share = failed[key] / requests[key]
         assert (r.requests, r.failed) == (requests[key], failed[key]) and r.availability == pytest.approx(1 - share)
         assert r.burn_rate == (pytest.approx(share / 0.01) if r.service == "api" else None)
+
+
+def test_incidents_are_explained_as_they_close(spark, tmp_path):
+    catalog = spark.createDataFrame([("api",)], "service string")
+    seen = []
+
+    def explain(closed, around):
+        seen.append((sorted(r.service for r in closed.collect()), sorted(r.service for r in around.collect())))
+        return closed.select("incident_id", F.concat(F.lit("about "), "service").alias("note"))
+
+    job = jobs.IncidentFlow(str(tmp_path), catalog, alerting.routes_table(spark), explain, "incident_id string, note string")
+    start = dt.datetime(2026, 3, 2)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    mark = lambda minute: int((at(minute) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    batches = [([("db", 0), ("api", 1)], 5), ([("api", 9)], 12), ([("web", 30)], 35), ([], None)]
+    for n, (points, upto) in enumerate(batches):
+        rows = spark.createDataFrame([(i, at(m), s, "high") for i, (s, m) in enumerate(points)], "point_id long, ts timestamp, service string, severity string")
+        job._incidents(spark, rows, n, upto and mark(upto), upto is None)
+    assert seen == [(["db"], ["api", "db"]), (["api"], ["api", "db", "web"]), (["web"], ["api", "db", "web"])]
+    alerts = job.alerts(spark).collect()
+    assert {(r.service, r.channel) for r in alerts} == {(s, c) for s in ("api", "db", "web") for c in ("chat:#alerts", "ticket")}
+    assert all(r.note == f"about {r.service}" for r in alerts)
+
+
+def test_live_context_agrees_with_the_batch_jobs(spark, small_lake):
+    incidents = base.incidents(spark, small_lake)
+    got = {r.incident_id: r for r in response.live_context(spark, small_lake)(incidents, incidents).select(*spark.createDataFrame([], response.LIVE_CONTEXT).columns).collect()}
+    people = {r.incident_id: r for r in response.oncall_enrichment(spark, small_lake).collect()}
+    changes = {r.incident_id: r.change_id for r in response.recent_change_lookup(spark, small_lake).collect()}
+    assert got.keys() == people.keys() and got
+    for i, r in got.items():
+        assert (r.oncall, r.runbook_url, r.top_cause, r.change_id) == (people[i].oncall, people[i].runbook_url, people[i].top_cause, changes[i])
+    lines = [r for r in response.log_snippets(spark, small_lake).filter("rank <= 3").collect()]
+    assert sum(len(r.log_lines) for r in got.values()) == len(lines)
