@@ -63,6 +63,31 @@ def test_lateness_of_a_large_backlog(spark, jitter_s):
     assert (len(kept) == n) == (jitter_s == 0)
 
 
+def test_repeated_events_across_batches(spark, tmp_path):
+    # Made-up messages: (msg_id, event id, minute of publishing) in three batches.
+    batches = [
+        [(1, "a", 0), (2, "a", 9), (3, "a", 18), (4, "b", 0), (5, "b", 11), (6, None, 1)],
+        [(7, "a", 28), (8, "b", 22), (9, "c", 20), (10, "d", 28)],
+        [(11, "a", 39), (12, "c", 27), (13, "d", 20), (14, "e", 10)],
+    ]
+    job = jobs.EventDedupe(str(tmp_path))
+    for n, batch in enumerate(batches):
+        rows = [(i, dt.datetime(2026, 3, 2, 0, minute), bytearray(b'{"id": "%s"}' % e.encode() if e else b'{"id": 5}')) for i, e, minute in batch]
+        job._batch(spark.createDataFrame(rows, "msg_id long, published_at timestamp, payload binary"), n)
+    # Each copy counts from the one before it, kept or not; the last message comes too late.
+    assert {r.msg_id for r in job.result(spark).collect()} == {1, 4, 5, 8, 9, 10, 11, 13}
+    assert {r.msg_id for r in job.held.read(spark, 2).collect()} == {7, 8, 9, 10, 11, 12, 13}
+
+
+def test_a_batch_of_many_distinct_events(spark, tmp_path):
+    n = 300_000
+    at = F.timestamp_micros(F.lit(1_772_409_600_000_000) + F.col("id") * 1000)
+    rows = spark.range(n).select(F.col("id").alias("msg_id"), at.alias("published_at"), F.format_string('{"id": "e%d"}', F.col("id") % (n // 2)).cast("binary").alias("payload"))
+    job = jobs.EventDedupe(str(tmp_path))
+    job._batch(rows, 0)
+    assert job.result(spark).agg(F.count("*"), F.max("msg_id")).first()[:] == (n // 2, n // 2 - 1)
+
+
 def test_lost_state_is_an_error(spark, tmp_path):
     state = BatchState(str(tmp_path), "open", "n bigint")
     assert state.read(spark, -1).count() == 0
