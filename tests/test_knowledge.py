@@ -98,3 +98,30 @@ def test_search_in_pieces_finds_the_same(spark, monkeypatch):
     for r in knowledge.vector_search(own, chunks, 5).collect():
         cosine = sum(a * b for a, b in zip(vectors[1, 2], vectors[r.page_id, r.chunk_no]))
         assert math.isclose(r.similarity, cosine, abs_tol=1e-6)
+
+
+def test_searches_move_no_pairs(spark, monkeypatch):
+    """Each query shares a word with each chunk; what is left of a piece is ``k`` rows per query."""
+    texts = [f"outage w{n % 7} w{n % 11} " + "pad " * (n % 5) for n in range(120)]
+    chunks = spark.createDataFrame([(n, 0, t) for n, t in enumerate(texts)], "page_id long, chunk_no int, text string")
+    asked = [f"outage w{n} w{n + 1} outage" for n in range(8)]
+    queries = spark.createDataFrame([(f"i{n}", t) for n, t in enumerate(asked)], "incident_id string, text string")
+    monkeypatch.setattr(knowledge, "CHUNKS", 50)
+    monkeypatch.setattr(knowledge, "QUERIES", 3)
+    found = knowledge.keyword_matches(queries, chunks, 4)
+    assert found.count() == 3 * 8 * 4
+    assert knowledge.nearest_chunks(queries, chunks, 4, probe=2).count() <= 3 * 8 * 4
+
+    words = [t.split() for t in texts]
+    mean = sum(map(len, words)) / len(words)
+
+    def bm25(query, doc):
+        total = 0.0
+        for w in set(query.split()):
+            held, tf = sum(w in d for d in words), doc.count(w)
+            total += math.log(1 + (len(words) - held + 0.5) / (held + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+        return total
+
+    for r in knowledge.top_k(found, "bm25", 4).collect():
+        best = sorted((-round(bm25(asked[int(r.incident_id[1:])], d), 9), n) for n, d in enumerate(words))[r["rank"] - 1]
+        assert best[1] == r.page_id and math.isclose(-best[0], r.bm25, abs_tol=1e-8)
