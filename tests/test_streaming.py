@@ -162,3 +162,16 @@ def test_live_context_agrees_with_the_batch_jobs(spark, small_lake):
         assert (r.oncall, r.runbook_url, r.top_cause, r.change_id) == (people[i].oncall, people[i].runbook_url, people[i].top_cause, changes[i])
     lines = [r for r in response.log_snippets(spark, small_lake).filter("rank <= 3").collect()]
     assert sum(len(r.log_lines) for r in got.values()) == len(lines)
+
+
+def test_an_hour_lands_in_few_files(spark, tmp_path):
+    # Made-up log messages of one hour.
+    text = F.format_string('{"id": "e%d", "service": "api", "timestamp": "2026-03-02T05:10:00Z", "type": "log", "level": "INFO", "value": "ok"}', "id")
+    messages = spark.range(400).select(
+        F.col("id").alias("msg_id"), F.lit("logs").alias("topic"), F.timestamp_seconds(F.lit(1_772_428_200)).alias("published_at"), text.cast("binary").alias("payload")
+    )
+    messages.write.parquet(str(tmp_path / "arrived"))
+    for query in jobs.ingest_queries(spark.readStream.schema(messages.schema).parquet(str(tmp_path / "arrived")), str(tmp_path / "lake")):
+        query.awaitTermination()
+    assert jobs.landed(spark, str(tmp_path / "lake")).select("event_id").distinct().count() == 400
+    assert 1 <= len(list((tmp_path / "lake" / "landed").rglob("*.json"))) <= 4
