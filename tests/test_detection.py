@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from opsight.operators import decision, detection
+from opsight.plans import base
 from opsight.plans import detection as jobs
 from opsight.plans import detection_sql
 from tests.conftest import assert_matches_sql
@@ -43,6 +47,40 @@ def test_zscore_needs_twenty_points_and_spread(spark):
     assert detection.zscore(detection.with_baseline(short)).count() == 0
 
 
+def test_baselines_stream_across_batches_and_series(spark):
+    rng = random.Random(4)
+    values = {pod: [None if rng.random() < 0.1 else rng.uniform(0, 90) for _ in range(length)] for pod, length in (("a", 40), ("b", 3), ("c", 65))}
+    start = dt.datetime(2026, 3, 1)
+    rows = [(hash((pod, i)), start + dt.timedelta(seconds=i), "svc", pod, "cpu_usage", v, i) for pod, vs in values.items() for i, v in enumerate(vs)]
+    df = spark.createDataFrame(rows, "point_id long, ts timestamp, service string, instance string, metric_name string, value double, i int")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        b = detection.with_baseline(df, window=10, min_points=4)
+        # Each value has to go to the detectors' moments, but no list of the values before it.
+        assert "collect_list" not in b._jdf.queryExecution().toString()
+        got = {(r.instance, r.i): r for r in b.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len(got) == len(rows)
+    for (pod, i), r in got.items():
+        before = [v for v in values[pod][max(i - 10, 0):i] if v is not None]
+        assert r.b_n == len(before)
+        if len(before) < 4:
+            assert (r.b_mean, r.b_std, r.ewma, r.ew_std) == (None,) * 4
+            continue
+        weights = [0.3 * 0.7**age for age in range(len(before))][::-1]
+        mean = sum(w * v for w, v in zip(weights, before)) / sum(weights)
+        spread = math.sqrt(sum(w * (v - mean) ** 2 for w, v in zip(weights, before)) / sum(weights))
+        assert (r.b_mean, r.b_std, r.ewma, r.ew_std) == pytest.approx((statistics.mean(before), statistics.stdev(before), mean, spread))
+
+
+def test_points_are_read_once_for_incidents(spark, small_lake):
+    found = base.anomalies(spark, small_lake)
+    assert found.count() > 0
+    assert not [f for f in decision.group_incidents(found).inputFiles() if "metric_points" in f]
+
+
 def test_cpu_jump_confirms_by_two_families(spark):
     vals = [50.0 + (i % 3) for i in range(40)] + [95.0]
     b = detection.with_baseline(_series(spark, vals))
