@@ -10,6 +10,7 @@ broadcast, and scoring runs in Arrow batches over the partitions.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opsight.session import stored
+
 EULER = 0.5772156649015329
 FOREST_SCHEMA = "tree int, node long, feature int, threshold double, left long, right long, size long"
 
@@ -318,46 +321,42 @@ def kmeans_clusters(spark: SparkSession, rows: DataFrame, features: list[str], k
     changes; an emptied cluster is re-seeded at the row farthest from its
     centroid. ``k`` shrinks to the number of distinct feature rows. Raises if
     assignments still change after ``max_rounds``.
+
+    ``rows`` are computed once and stored. A round is one pass over them, which
+    compares each row's cluster under the centroids before and after.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    data = rows.select("point_id", F.array(*[F.col(c).cast("double") for c in features]).alias("x")).persist()
-    distinct = data.select("x").distinct().limit(k).count()
+    data = stored(rows.select("point_id", *[F.col(c).cast("double").alias(c) for c in features]), "kmeans")
+    distinct = data.select(*features).distinct().limit(k).count()
     k = max(1, min(k, distinct))
-    vec = VectorAssembler(inputCols=features, outputCol="features").transform(rows.select("point_id", *features))
+    vec = VectorAssembler(inputCols=features, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
     cents = [list(map(float, c)) for c in model.clusterCenters()]
 
-    def assign(df, cents):
-        arr = F.array(*[F.array(*[F.lit(v) for v in c]) for c in cents])
-        d = F.transform(arr, lambda c: F.aggregate(F.zip_with("x", c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
-        return df.withColumn("_d", d).withColumn("cluster", (F.array_position("_d", F.array_min("_d")) - 1).cast("int"))
+    def nearest(cents) -> Column:
+        """The squared distance to the nearest centroid, and which that is."""
+        apart = [functools.reduce(lambda s, d: s + d, [(F.col(c) - F.lit(v)) * (F.col(c) - F.lit(v)) for c, v in zip(features, at)]) for at in cents]
+        return F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(i).alias("cluster")) for i, d in enumerate(apart)]))
 
-    prev = None
-    cur = None
+    before = None
     for _ in range(max_rounds):
-        cur = assign(data, cents).select("point_id", "x", "cluster", "_d").persist()
-        stats = cur.groupBy("cluster").agg(
-            *[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(len(features))], F.count("*").alias("n")
+        placed = data.withColumns({"_now": nearest(cents), "_before": F.lit(None) if before is None else nearest(before)["cluster"]})
+        stats = placed.groupBy("_now.cluster").agg(
+            *[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)], F.count_if(~F.col("_now.cluster").eqNullSafe(F.col("_before"))).alias("moved")
         ).collect()
         new = [None] * k
         for r in stats:
             new[r["cluster"]] = [float(r[f"m{i}"]) for i in range(len(features))]
         empty = [i for i in range(k) if new[i] is None]
         if empty:
-            far = cur.select("x", F.sqrt(F.element_at("_d", F.col("cluster") + 1)).alias("dist")).orderBy(F.col("dist").desc()).limit(len(empty)).collect()
+            far = placed.orderBy(F.col("_now.d").desc()).limit(len(empty)).select(*features).collect()
             for i, r in zip(empty, far):
-                new[i] = list(map(float, r["x"]))
-        changed = cur.select("point_id", "cluster")
-        if prev is not None and not empty:
-            diff = prev.join(changed, "point_id").filter(prev["cluster"] != changed["cluster"]).limit(1).count()
-            if diff == 0:
-                break
-        cents = new
-        prev = changed
+                new[i] = list(map(float, r))
+        elif not any(r["moved"] for r in stats):
+            break
+        before, cents = cents, new
     else:
         raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
-    final = assign(data, cents)
-    return final.select("point_id", "cluster", F.sqrt(F.element_at("_d", F.col("cluster") + 1)).alias("distance"))
+    return data.select("point_id", nearest(cents).alias("_now")).select("point_id", F.col("_now.cluster").alias("cluster"), F.sqrt("_now.d").alias("distance"))

@@ -10,6 +10,7 @@ from opsight.operators import curation, decision, density, detection, ml, timese
 from opsight.operators.curation import labelled_points
 from opsight.operators.pod_minutes import METRICS
 from opsight.plans import base
+from opsight.session import stored
 from opsight.sources.tables import read
 
 POSITION = ["cpu_usage", "memory_usage", "latency_p95"]
@@ -80,13 +81,13 @@ def _flagship_confirmed(spark, root):
 def anomaly_kmeans_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """k-means clusters of confirmed anomalies by metric, hour and scores."""
     v = _flagship_confirmed(spark, root)
-    feats = v.select(
+    feats = stored(v.select(
         "point_id",
         *[(F.col("metric_name") == m).cast("double").alias(f"m_{m}") for m in METRICS],
         (utc_hour_of_day("ts") / F.lit(23.0)).alias("hour"),
         F.log1p(F.col("value") / F.col("b_mean")).alias("spike"),
         F.log1p(F.abs(F.col("value") - F.col("b_mean")) / F.col("b_std")).alias("z"),
-    )
+    ), "anomalies")
     cols = [c for c in feats.columns if c != "point_id"]
     stats = feats.agg(*[F.avg(c).alias(f"mu_{c}") for c in cols], *[F.stddev_samp(c).alias(f"sd_{c}") for c in cols]).collect()[0]
 

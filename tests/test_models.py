@@ -104,6 +104,19 @@ def test_kmeans_laws(spark):
     assert np.allclose(d[np.arange(len(pts)), lab], got.distance.to_numpy())
 
 
+def test_kmeans_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for pdf in batches:
+            computed.add(len(pdf))
+            yield pdf
+
+    df = spark.range(40).selectExpr("id as point_id", "double(id % 7) as a").mapInPandas(seen, "point_id long, a double")
+    assert ml.kmeans_clusters(spark, df, ["a"], k=3, seed=1).count() == 40
+    assert computed.value == 40
+
+
 def test_exact_percentiles_match_numpy(spark):
     from opsight.operators.quantiles import exact_percentiles
 
