@@ -35,6 +35,23 @@ def test_change_verdicts(spark):
     assert found == {0: (20, True), 1: (20, False), 2: (20, True), 3: (0, None)}
 
 
+def test_medians_of_overlapping_changes(spark):
+    # Made-up changes a minute apart, so most logs count for all of them. Values repeat, and some are 0 or missing.
+    rng = np.random.default_rng(5)
+    minutes = rng.integers(500, 720, 900)
+    latency = [None if x < 0.1 else 0.0 if x < 0.2 else round(float(v), 1) for x, v in zip(rng.random(900), rng.exponential(40, 900))]
+    at = F.timestamp_micros(F.col("m") * 60_000_000)
+    logs = spark.createDataFrame([("s", int(m), 200, v) for m, v in zip(minutes, latency)], "service string, m long, status long, latency_ms double").withColumn("ts", at)
+    changes = spark.range(580, 640).select(F.col("id").alias("change_id"), F.lit("s").alias("service"), F.lit("deploy").alias("kind"), F.col("id").alias("m")).withColumn("ts", at)
+    found = reviews.change_regressions(changes, logs).collect()
+    assert len(found) == 60
+    for r in found:
+        for low, count, median in ((r.change_id - 60, r.requests_before, r.latency_before), (r.change_id, r.requests_after, r.latency_after)):
+            side = [v for m, v in zip(minutes, latency) if low <= m < low + 60]
+            assert count == len(side)
+            assert median == pytest.approx(np.median([v for v in side if v is not None]))
+
+
 def test_latency_report(spark, lake):
     report = jobs.latency_rollup(spark, lake).toPandas()
     logs = base.logs(spark, lake).filter("latency_ms >= 0").select("service", "ts", "latency_ms").toPandas()
