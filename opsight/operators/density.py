@@ -3,7 +3,7 @@
 Each group's space is cut into cells so small that all rows of a cell are neighbours.
 A cell with enough rows then consists of cores without a look at any distance, and all
 cores of a cell belong together, so clusters are connected cells. Distances are taken
-only for rows of thin cells, and between near cells whose link isn't plain to see.
+only for rows of thin cells, and between near cells that no chain of plain links joins.
 """
 
 from __future__ import annotations
@@ -90,6 +90,28 @@ def _roots(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
+def _plainly_joined(cells: DataFrame, near: DataFrame, group: str, dims: int, eps: float) -> tuple[DataFrame, DataFrame]:
+    """What one core of each cell, its ``one``, tells about near cells: the roots of the cells
+    that are linked by those cores (see ``_roots``), and the near cells whose link is still
+    open, ``(group, cell, other)``.
+
+    Two cells that reach the same root are in one cluster already, so their own link makes
+    no difference. In crowded space that settles nearly all of them.
+    """
+    keys = [group, "cell", "other"]
+    there = cells.select(group, F.col("cell").alias("other"), F.col("one").alias("_two"))
+    apart = _length([F.col("one")[i] - F.col("_two")[i] for i in range(dims)])
+    pairs = near.filter("cell < other").join(cells.select(group, "cell", "one"), [group, "cell"]).join(there, [group, "other"])
+    pairs = stored(pairs.select(*keys, (apart <= eps).alias("linked")), "density")
+    node = lambda cell: F.struct(F.col(group), F.col(cell).alias("cell"))
+    roots = stored(_roots(pairs.filter("linked").select(node("cell").alias("a"), node("other").alias("b"))), "density")
+    left = pairs.filter("not linked").select(*keys)
+    for cell in ("cell", "other"):
+        ends = roots.select(F.col("node.cell").alias(cell), F.col(f"node.{group}").alias(group), F.col("root.cell").alias(f"_{cell}"))
+        left = left.join(ends, [group, cell], "left").withColumn(f"_{cell}", F.coalesce(f"_{cell}", cell))
+    return roots, stored(left.filter("_cell != _other").select(*keys), "density")
+
+
 def density_clusters(rows: DataFrame, group: str, ids: list[str], features: list[str], eps: float, min_pts: int) -> DataFrame:
     """``(group, ids, is_core, cluster)`` for each row; ``group`` and ``ids`` identify a row.
 
@@ -121,12 +143,12 @@ def density_clusters(rows: DataFrame, group: str, ids: list[str], features: list
     marked = stored(crowded.unionByName(thin.join(counts, keys)), "density")
     cores = marked.filter("is_core").drop("is_core")
 
-    first = stored(cores.groupBy(*here).agg(F.min(F.struct(*ids)).alias("_first")), "density")
-    held = first.select(*here)
-    near_cores = near.join(held, here, "left_semi").join(held.withColumnRenamed("cell", "other"), [group, "other"], "left_semi")
-    links = _linked_cells(cores, near_cores, group, dims, side, eps)
+    first = stored(cores.groupBy(*here).agg(F.min(F.struct(*ids)).alias("_first"), F.any_value("x").alias("one")), "density")
+    known, left = _plainly_joined(first, near, group, dims, eps)
+    links = _linked_cells(cores, left, group, dims, side, eps)
     node = lambda cell: F.struct(F.col(group), F.col(cell).alias("cell"))
-    roots = _roots(links.select(node("cell").alias("a"), node("other").alias("b")))
+    known = known.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    roots = _roots(known.unionAll(links.select(node("cell").alias("a"), node("other").alias("b"))))
     joined = first.withColumn("node", node("cell")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     order = Window.partitionBy(group).orderBy("_first")
     numbers = joined.groupBy(group, "root").agg(F.min("_first").alias("_first")).select("root", F.row_number().over(order).alias("cluster"))

@@ -71,3 +71,13 @@ def test_modes_of_pods_match_brute_force(spark, small_lake):
         ids = list(zip(of["minute"], of["instance"]))
         plain = _plain_clusters(ids, of[models.POSITION].to_numpy(), 0.1, 10)
         assert {i: got[(service, *i)] for i in ids} == plain
+
+
+def test_cells_joined_through_others_are_not_compared_closely(spark):
+    side = 0.1 / 2**0.5
+    places = [0, 1, 2, 3, 4, 6]  # The last is too far from its neighbour for a plain link.
+    cells = spark.createDataFrame([("a", [i, 0], [(i + 0.5) * side, 0.5 * side]) for i in places], "service string, cell array<bigint>, one array<double>")
+    near = density._near_cells(cells.select("service", "cell"), "service", 2)
+    roots, left = density._plainly_joined(cells, near, "service", 2, 0.1)
+    assert {(r.node.cell[0], r.root.cell[0]) for r in roots.collect()} == {(i, 0) for i in (1, 2, 3, 4)}
+    assert {(r.cell[0], r.other[0]) for r in left.collect()} == {(4, 6)}
