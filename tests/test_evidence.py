@@ -8,6 +8,7 @@ import math
 import random
 
 from opsight.operators import rca, topology
+from opsight.plans import response
 
 T0 = dt.datetime(2026, 3, 1)
 INCIDENT = "incident_id string, service string, started_at timestamp, ended_at timestamp"
@@ -113,3 +114,9 @@ def test_leader_found_at_its_lag(spark):
     got = {(r.leader, r.follower): r for r in rca.leading_indicators(means).collect()}
     assert got["queue", "latency"].best_lag_minutes == 4 and math.isclose(got["queue", "latency"].best_r, 1.0)
     assert got["latency", "queue"].best_r < 0.9
+
+
+def test_context_reads_the_logs_once(spark, small_lake):
+    """The parts of an incident's context share its log lines; none goes through all logs again."""
+    files = response.rca_context_payload(spark, small_lake).inputFiles()
+    assert any("/snippets-" in f for f in files) and not any("app_logs" in f for f in files)
