@@ -42,13 +42,8 @@ def hash_sample(df: DataFrame, key_cols: list[str], trees: int, per_tree: int, s
     n = total if total is not None else df.count()
     frac = min(1.0, 4.0 * per_tree / max(n, 1))
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])
-    draws = F.transform(
-        F.sequence(F.lit(0), F.lit(trees - 1)),
-        lambda t: F.struct(t.alias("tree"), (F.abs(F.xxhash64(F.lit(seed), t, key)) / F.lit(float(2**63))).alias("u")),
-    )
-    cand = df.select("*", F.explode(F.filter(draws, lambda d: d["u"] < F.lit(frac))).alias("_d")).select(
-        "*", F.col("_d.tree").alias("tree"), F.col("_d.u").alias("_u")
-    ).drop("_d")
+    draw = F.abs(F.xxhash64(F.lit(seed), F.col("tree"), key)) / F.lit(float(2**63))
+    cand = df.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))).withColumn("_u", draw).filter(F.col("_u") < F.lit(frac))
     w = Window.partitionBy("tree").orderBy("_u", *key_cols)
     return cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per_tree).drop("_r", "_u")
 
@@ -97,31 +92,47 @@ def _fit_isolation_tree(features: list[str], per_tree: int, seed: int):
     return fit
 
 
+def _levelled(tree: tuple, extra: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """A tree with all leaves moved down to the same depth, so that rows descend it together:
+    its height, the feature and threshold of each inner node, and the path length that
+    each leaf stands for. ``extra`` is what a leaf adds for the rows left in it."""
+    feature, threshold, left, right, size = tree
+    nodes, inner, leaves = [(0, 0, 0)], [], []
+    while nodes:
+        node, place, depth = nodes.pop()
+        if feature[node] >= 0:
+            inner.append((place, feature[node], threshold[node]))
+            nodes += [(left[node], 2 * place + 1, depth + 1), (right[node], 2 * place + 2, depth + 1)]
+        else:
+            leaves.append((place, depth, depth + extra[min(size[node], len(extra) - 1)]))
+    height = max(depth for _, depth, _ in leaves)
+    features, thresholds, lengths = np.zeros(2**height - 1, dtype=np.int64), np.full(2**height - 1, np.inf), np.zeros(2**height)
+    for place, f, limit in inner:
+        features[place], thresholds[place] = f, limit
+    for place, depth, length in leaves:
+        below = 2 ** (height - depth)
+        first = (place + 1) * below - 2**height
+        lengths[first : first + below] = length
+    return height, features, thresholds, lengths
+
+
 def _score_isolation(features: list[str], forest: dict, per_tree: int, out_cols: list[str]):
     c = avg_path(per_tree)
-    trees = [forest[k] for k in sorted(forest)]
-    # Leaf adjustments for every possible leaf size, so workers need no package code.
-    adj_table = np.array([avg_path(i) for i in range(per_tree + 1)])
-
-    def path_len(tree, x):
-        feat, thr, left, right, size = tree
-        node = np.zeros(len(x), dtype=np.int64)
-        depth = np.zeros(len(x))
-        active = feat[node] >= 0
-        while active.any():
-            f = feat[node[active]]
-            go_left = x[active, f] < thr[node[active]]
-            node[active] = np.where(go_left, left[node[active]], right[node[active]])
-            depth[active] += 1
-            active = feat[node] >= 0
-        return depth + adj_table[np.minimum(size[node], len(adj_table) - 1)]
+    extra = np.array([avg_path(i) for i in range(per_tree + 1)])
+    # Prepared here, so workers need no package code.
+    trees = [_levelled(forest[k], extra) for k in sorted(forest)]
 
     def score(batches):
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
+            x = np.ascontiguousarray(pdf[features].to_numpy(dtype=float)).ravel()
+            row = np.arange(len(pdf)) * len(features)
             h = np.zeros(len(pdf))
-            for tree in trees:
-                h += path_len(tree, x)
+            for height, feature, threshold, length in trees:
+                node = np.zeros(len(pdf), dtype=np.int64)
+                for _ in range(height):
+                    right = ~(x.take(row + feature.take(node)) < threshold.take(node))
+                    node = 2 * node + 1 + right
+                h += length.take(node - len(feature))
             eh = h / len(trees)
             out = pdf[out_cols].copy()
             out["score"] = np.power(2.0, -eh / c) if c > 0 else 1.0

@@ -8,13 +8,13 @@ its own, so a later day never changes a score.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsight.functions.time import utc_floor
 from opsight.operators import ml
-from opsight.operators.quantiles import exact_percentiles
 
 METRICS = ["cpu_usage", "memory_usage", "latency_p95", "request_rate", "error_count"]
 KEYS = ["service", "instance", "minute"]
@@ -22,6 +22,8 @@ PARTS_SCHEMA = "service string, instance string, minute timestamp, " + ", ".join
 ROWS_SCHEMA = "service string, instance string, minute timestamp, " + ", ".join(f"{m} double" for m in METRICS) + ", stat boolean, rule boolean, label boolean"
 # Trees of a model, rows for each, and the share of its training rows that may exceed its limit.
 TREES, PER_TREE, ABOVE = 100, 256, 0.01
+# Bands of equal width that scores, which lie in (0, 1], are counted in.
+BANDS = 10_000
 
 
 def minute_parts(points: DataFrame) -> DataFrame:
@@ -44,6 +46,23 @@ def complete(parts: DataFrame) -> DataFrame:
     return parts.filter(has_all).select(*KEYS, *[F.round(F.col(f"{m}_sum") / F.col(f"{m}_n"), 6).alias(m) for m in METRICS], "stat", "rule", "label")
 
 
+def score_limit(scores: DataFrame) -> float:
+    """The smallest ``score`` that at most ``ABOVE`` of the rows exceed.
+
+    Rows are counted per narrow band of scores, and only the band that holds the limit is
+    sorted, so no task sorts them all.
+    """
+    band = F.floor(F.col("score") * BANDS)
+    counts = sorted(scores.groupBy(band).count().collect())
+    rank = max(math.ceil(sum(n for _, n in counts) * (1 - ABOVE)) - 1, 0)
+    for low, n in counts:
+        if rank < n:
+            break
+        rank -= n
+    upto = F.sum("count").over(Window.orderBy("score"))
+    return scores.filter(band == low).groupBy("score").count().withColumn("upto", upto).filter(F.col("upto") > rank).agg(F.min("score")).first()[0]
+
+
 def save_model(history: DataFrame, path: str, seed: int = 42) -> bool:
     """Fit a forest on pod-minutes and save its nodes at ``path``, with the limit that at
     most ``ABOVE`` of those rows exceed. Under ``PER_TREE`` rows nothing is saved."""
@@ -51,8 +70,9 @@ def save_model(history: DataFrame, path: str, seed: int = 42) -> bool:
     if total < PER_TREE:
         return False
     nodes = ml.fit_isolation_forest(history, METRICS, KEYS, TREES, PER_TREE, seed, total).toPandas()
-    scores = ml.score_isolation_forest(history.select(*METRICS), nodes, METRICS, PER_TREE).withColumn("all", F.lit(1))
-    limit = exact_percentiles(scores, ["all"], "score", [1 - ABOVE], continuous=False).first()["p_0"]
+    scores = ml.score_isolation_forest(history.select(*METRICS), nodes, METRICS, PER_TREE).persist()
+    limit = score_limit(scores)
+    scores.unpersist()
     history.sparkSession.createDataFrame(nodes, ml.FOREST_SCHEMA).withColumn("score_limit", F.lit(limit)).coalesce(1).write.mode("overwrite").parquet(path)
     return True
 
